@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comanda.functions.parse import ISO_INSTANT
 from comanda.operators import availability, sketches
+from comanda.session import run_dir
+from comanda.sources import docs
+from comanda.sources.store import write_and_read, write_parquet
 from comanda.sources.tables import read_requests, read_table
 
 # SQL for an ISO-8601 text read as a UTC instant cut to milliseconds.
@@ -155,3 +158,40 @@ def approx_distinct_diners(spark: SparkSession, root: str) -> DataFrame:
 def booking_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50, p90 and p99 of booking lead time in hours, per restaurant."""
     return sketches.lead_time_quantiles(read_table(spark, root, "reservations"))
+
+
+def normalize_reservation_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Read the document-store booking export into the reservations schema.
+
+    Writes the normalized rows and a quarantine of unreadable rows (with the
+    reason) and returns the normalized rows.
+    """
+    good, quarantine = docs.normalize_reservation_docs(read_table(spark, root, "reservation_docs"))
+    out = run_dir(spark, "normalize_reservation_docs")
+    write_parquet(quarantine, f"{out}/quarantine")
+    return write_and_read(spark, good, f"{out}/reservations")
+
+
+_DOCS_SQL = f"""
+SELECT _id AS id, userId AS user_id, restaurantId AS restaurant_id, {PARSED_DATE_SQL} AS date,
+       CASE WHEN guests = floor(guests) THEN CAST(guests AS INTEGER) END AS guests,
+       createdAt AS created_at, updatedAt AS updated_at
+FROM reservation_docs"""
+
+NORMALIZE_RESERVATION_DOCS_SQL = f"SELECT * FROM ({_DOCS_SQL}) WHERE date IS NOT NULL AND guests IS NOT NULL"
+
+
+def combined_reservations(spark: SparkSession, root: str) -> DataFrame:
+    """Relational and document bookings merged into one table, one row per id."""
+    good, _ = docs.normalize_reservation_docs(read_table(spark, root, "reservation_docs"))
+    merged = docs.combine_reservations(read_table(spark, root, "reservations"), good)
+    out = run_dir(spark, "combined_reservations")
+    return write_and_read(spark, merged, f"{out}/reservations")
+
+
+COMBINED_RESERVATIONS_SQL = f"""
+WITH u AS (SELECT DISTINCT *, 1 AS prio, 'relational' AS source FROM reservations
+           UNION ALL SELECT *, 0, 'document' FROM ({NORMALIZE_RESERVATION_DOCS_SQL}))
+SELECT id, user_id, restaurant_id, date, guests, created_at, updated_at, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, prio DESC) AS n FROM u) WHERE n = 1
+"""
