@@ -42,13 +42,16 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
+def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                  version: str | None = None) -> tuple[str, dict[str, int]]:
     """Write a new version of the table set at ``root`` and make it current.
 
+    Versions are ordered as text; the newest committed one is current. A
+    caller may name the version (for example after a stream batch id).
     Returns the version id and the number of rows written per table.
     """
     root = root.rstrip("/")
-    version = _new_version()
+    version = version or _new_version()
     counts = {name: write_counted(df, f"{root}/v/{version}/{name}", name) for name, df in tables.items()}
     record = spark.createDataFrame(
         [(version, name, n) for name, n in counts.items()],
