@@ -14,7 +14,8 @@ status. A batch equals applying its requests one at a time in ``seq`` order:
   ``max_by(value, seq)`` over the requests that set the field.
 
 New rows take ids hashed from their request id, so reruns and replays give
-the same ids.
+the same ids, and a result used twice (outcomes and next table) may simply
+be recomputed rather than cached.
 """
 
 from __future__ import annotations
@@ -117,7 +118,6 @@ def register_users(users: DataFrame, reqs: DataFrame) -> Mutation:
     status = (F.when(F.col("_stored").isNotNull() | _after_first(), 400)
               .when(~F.col("_valid"), 500).otherwise(201))
     r = r.withColumn("_status", status).withColumn("_new_id", uuid_from(F.lit("app_users"), "request_id"))
-    r = r.persist()
     outcomes = _outcomes(r, F.col("_status"), F.col("_new_id"))
     new_rows = r.filter(F.col("_status") == 201).select(
         F.col("_new_id").alias("id"), "name", "email", "password", "role",
@@ -147,7 +147,7 @@ def update_users(users: DataFrame, reqs: DataFrame) -> Mutation:
     status = (F.when(~signed_in(), 401).when(~_found("actor_id"), 404)
               .when(too_long | F.col("_held") | (sets_email & _after_first()), 500)
               .otherwise(200))
-    r = r.withColumn("_status", status).persist()
+    r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("actor_id"))
     accepted = r.filter(F.col("_status") == 200)
     folded = _fold(accepted, "actor_id", {
@@ -171,7 +171,7 @@ def delete_users(users: DataFrame, reservations: DataFrame, food_orders: DataFra
     r = _first_seq(r, "path_id", signed_in() & is_admin() & _found("path_id"))
     status = (F.when(~signed_in(), 401).when(~is_admin(), 403)
               .when(~_found("path_id") | _after_first(), 404).otherwise(200))
-    r = r.withColumn("_status", status).persist()
+    r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     deleted = r.filter(F.col("_status") == 200).select("request_id", "request_ts",
                                                        F.col("path_id").alias("_account"))
@@ -198,7 +198,6 @@ def create_restaurants(restaurants: DataFrame, users: DataFrame, reqs: DataFrame
                | ~_found("actor_id"))
     status = F.when(~signed_in(), 401).when(~is_admin(), 403).when(invalid, 500).otherwise(201)
     r = r.withColumn("_status", status).withColumn("_new_id", uuid_from(F.lit("restaurants"), "request_id"))
-    r = r.persist()
     outcomes = _outcomes(r, F.col("_status"), F.col("_new_id"))
     new_rows = r.filter(F.col("_status") == 201).select(
         F.col("_new_id").alias("id"), "name", "address", F.col("actor_id").alias("owner_id"),
@@ -216,7 +215,7 @@ def update_restaurants(restaurants: DataFrame, reqs: DataFrame) -> Mutation:
     status = (F.when(~signed_in(), 401).when(~_found("path_id"), 404)
               .when(~_owner_or_admin(), 403)
               .when(present("name") & (code_points("name") > 100), 500).otherwise(200))
-    r = r.withColumn("_status", status).persist()
+    r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     folded = _fold(r.filter(F.col("_status") == 200), "path_id", {
         "name": (F.col("name"), present("name")),
@@ -232,7 +231,7 @@ def delete_restaurants(restaurants: DataFrame, menus: DataFrame, reservations: D
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & _owner_or_admin())
     status = (F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404)
               .when(~_owner_or_admin(), 403).otherwise(200))
-    r = r.withColumn("_status", status).persist()
+    r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     gone = r.filter(F.col("_status") == 200).select(F.col("path_id").alias("_gone"))
     tables = {
@@ -254,7 +253,7 @@ def create_menu_items(menus: DataFrame, restaurants: DataFrame, reqs: DataFrame)
     status = (F.when(~signed_in(), 401).when(~is_admin(), 403).when(~_found("restaurant_id"), 404)
               .when(invalid, 500).otherwise(201))
     r = (r.withColumn("_status", status).withColumn("_price", price)
-         .withColumn("_new_id", uuid_from(F.lit("menus"), "request_id")).persist())
+         .withColumn("_new_id", uuid_from(F.lit("menus"), "request_id")))
     outcomes = _outcomes(r, F.col("_status"), F.col("_new_id"),
                          F.when(F.col("_status") == 201, F.col("_price")).alias("price"))
     new_rows = r.filter(F.col("_status") == 201).select(
@@ -274,7 +273,7 @@ def update_menu_items(menus: DataFrame, reqs: DataFrame) -> Mutation:
     invalid = (present("name") & (code_points("name") > 100)) | (present("price") & price.isNull())
     status = (F.when(~signed_in(), 401).when(~_found("path_id"), 404).when(~is_admin(), 403)
               .when(invalid, 500).otherwise(200))
-    r = r.withColumn("_status", status).withColumn("_price", price).persist()
+    r = r.withColumn("_status", status).withColumn("_price", price)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     folded = _fold(r.filter(F.col("_status") == 200), "path_id", {
         "name": (F.col("name"), present("name")),
@@ -290,7 +289,7 @@ def delete_menu_items(menus: DataFrame, reqs: DataFrame) -> Mutation:
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & is_admin())
     status = (F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404)
               .when(~is_admin(), 403).otherwise(200))
-    r = r.withColumn("_status", status).persist()
+    r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     gone = r.filter(F.col("_status") == 200).select(F.col("path_id").alias("_gone"))
     return Mutation(outcomes, {"menus": menus.join(gone, menus["id"] == gone["_gone"], "left_anti")})
@@ -312,7 +311,7 @@ def create_reservations(reservations: DataFrame, restaurants: DataFrame, users:
     status = (F.when(~signed_in(), 401).when(~_found("restaurant_id"), 404)
               .when(invalid, 500).otherwise(201))
     r = (r.withColumn("_status", status).withColumn("_date", date).withColumn("_guests", guests)
-         .withColumn("_new_id", uuid_from(F.lit("reservations"), "request_id")).persist())
+         .withColumn("_new_id", uuid_from(F.lit("reservations"), "request_id")))
     ok = F.col("_status") == 201
     outcomes = _outcomes(r, F.col("_status"), F.col("_new_id"),
                          F.when(ok, F.col("_date")).alias("date"), F.when(ok, F.col("_guests")).alias("guests"))
@@ -335,7 +334,7 @@ def cancel_reservations(reservations: DataFrame, reqs: DataFrame) -> Mutation:
     r = reqs.join(slots, "path_id", "left")
     r = _first_seq(r, "path_id", signed_in() & _found("path_id"))
     status = F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404).otherwise(200)
-    r = r.withColumn("_status", status).persist()
+    r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     accepted = r.filter(F.col("_status") == 200)
     gone = accepted.select(F.col("path_id").alias("_gone"))
@@ -354,7 +353,7 @@ def create_orders(food_orders: DataFrame, restaurants: DataFrame, users: DataFra
     status = (F.when(~signed_in(), 401).when(~_found("restaurant_id"), 404)
               .when(~_found("actor_id"), 500).otherwise(201))
     r = (r.withColumn("_status", status)
-         .withColumn("_new_id", uuid_from(F.lit("food_orders"), "request_id")).persist())
+         .withColumn("_new_id", uuid_from(F.lit("food_orders"), "request_id")))
     outcomes = _outcomes(r, F.col("_status"), F.col("_new_id"))
     new_rows = r.filter(F.col("_status") == 201).select(
         F.col("_new_id").alias("id"), F.col("actor_id").alias("user_id"), "restaurant_id",
@@ -370,7 +369,7 @@ def cancel_orders(food_orders: DataFrame, reqs: DataFrame) -> Mutation:
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & owner)
     status = (F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404)
               .when(~owner, 403).otherwise(200))
-    r = r.withColumn("_status", status).persist()
+    r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     gone = r.filter(F.col("_status") == 200).select(F.col("path_id").alias("_gone"))
     return Mutation(outcomes,

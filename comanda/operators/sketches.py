@@ -72,7 +72,6 @@ def heavy_hitters(items: DataFrame, n: int, k: int = HEAVY_HITTER_COUNTERS) -> D
     """
     summaries = items.select(F.col("item").cast("string").alias("item")).mapInPandas(
         _misra_gries(k), "item string, count long, decrement long")
-    summaries = summaries.persist()
     # One number per partition, summed: the bound added to every estimate.
     total_decrement = summaries.agg(F.coalesce(F.sum("decrement"), F.lit(0))).first()[0]
     merged = (summaries.filter(F.col("item").isNotNull()).groupBy("item")

@@ -14,11 +14,11 @@ from comanda.sources.tables import read_table
 def _split_and_report(spark: SparkSession, checked: DataFrame, job: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Write valid rows and quarantined rows apart; return the verdict per row."""
     out = run_dir(spark, job)
-    checked = checked.persist()
-    write_parquet(checked.filter("valid").drop("errors", "valid", *extra), f"{out}/accepted")
-    write_parquet(checked.filter(~F.col("valid")).drop("valid"), f"{out}/quarantine")
-    verdict = checked.select("id", "errors", *extra, "valid")
-    return spark.read.parquet(write_parquet(verdict, f"{out}/verdicts"))
+    # The checked rows are written once; accepted and quarantined rows are read from them.
+    stored = spark.read.parquet(write_parquet(checked, f"{out}/checked"))
+    write_parquet(stored.filter("valid").drop("errors", "valid", *extra), f"{out}/accepted")
+    write_parquet(stored.filter(~F.col("valid")).drop("valid"), f"{out}/quarantine")
+    return stored.select("id", "errors", *extra, "valid")
 
 
 def _with_valid(sql: str) -> str:
