@@ -87,17 +87,24 @@ def pagerank(spark: SparkSession, edges: DataFrame, work: str, damping: float =
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rr") / F.col("dr"))).alias("ru")))
         return to_u, to_r
 
+    def store(ru: DataFrame, rr: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+        # Both kinds go into one table, so a round is computed and written once.
+        both = (ru.select(F.lit("u").alias("kind"), F.col("user_id").alias("node"), F.col("ru").alias("score"))
+                .unionByName(rr.select(F.lit("r").alias("kind"), F.col("restaurant_id").alias("node"),
+                                       F.col("rr").alias("score"))))
+        stored = _stored(spark, both, path)
+        return (stored.filter(F.col("kind") == "u").select(F.col("node").alias("user_id"), F.col("score").alias("ru")),
+                stored.filter(F.col("kind") == "r").select(F.col("node").alias("restaurant_id"),
+                                                           F.col("score").alias("rr")))
+
     it = 0
     while it < max_iter:
         for _ in range(CHECK_EVERY - 1):
             ranks_u, ranks_r = step(ranks_u, ranks_r)
             it += 1
-        prev_u = _stored(spark, ranks_u, f"{work}/users/{it}")
-        prev_r = _stored(spark, ranks_r, f"{work}/restaurants/{it}")
-        ranks_u, ranks_r = step(prev_u, prev_r)
+        prev_u, prev_r = store(ranks_u, ranks_r, f"{work}/ranks/{it}")
+        ranks_u, ranks_r = store(*step(prev_u, prev_r), f"{work}/ranks/{it + 1}")
         it += 1
-        ranks_u = _stored(spark, ranks_u, f"{work}/users/{it}")
-        ranks_r = _stored(spark, ranks_r, f"{work}/restaurants/{it}")
         du = ranks_u.join(prev_u.withColumnRenamed("ru", "old"), "user_id") \
             .select(F.abs(F.col("ru") - F.col("old")).alias("d"))
         dr = ranks_r.join(prev_r.withColumnRenamed("rr", "old"), "restaurant_id") \

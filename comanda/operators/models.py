@@ -1,10 +1,10 @@
 """Learned jobs: a dish category classifier and a slot demand forecast.
 
-The classifier is a Spark ML pipeline over word tokens (name words counted
-three times, distinct description words once), hashed term counts, IDF
-weights and multinomial logistic regression; its size depends on the
-feature count and the labels, not on the data, and it is trained and
-applied on executors.
+The classifier is a Spark ML pipeline over word tokens (name words tagged
+as such and counted three times, distinct description words once), hashed
+term counts, IDF weights and multinomial naive Bayes: training is one
+aggregation pass, the model's size depends on the feature count and the
+labels only, and it is trained and applied on executors.
 The forecast is a seasonal average: bookings per restaurant, weekday and
 time of day over the weeks of history, projected onto future dates.
 """
@@ -12,7 +12,7 @@ time of day over the weeks of history, projected onto future dates.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
@@ -27,8 +27,8 @@ NAME_WEIGHT = 3
 
 
 def _text(df: DataFrame) -> DataFrame:
-    """Feature tokens: the name's words weighted up, each description word once."""
-    name = tokens("name")
+    """Feature tokens: tagged name words weighted up, each description word once."""
+    name = F.transform(tokens("name"), lambda t: F.concat(F.lit("name:"), t))
     return df.withColumn("tokens", F.flatten(F.array(*([name] * NAME_WEIGHT),
                                                      F.array_distinct(tokens("description")))))
 
@@ -38,7 +38,7 @@ def category_pipeline() -> Pipeline:
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=N_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
     ])
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from comanda.operators import generate, mutations, quality
 from comanda.operators.mutations import Mutation
-from comanda.session import run_dir
+from comanda.session import run_dir, table_path
 from comanda.sources.schemas import ENTITY_TABLES
-from comanda.sources.store import commit_log, commit_tables, write_and_read, write_parquet
+from comanda.sources.store import commit_log, commit_paths, commit_tables, write_and_read, write_parquet
 from comanda.sources.tables import read_requests, read_table
 
 # Each write route, the operator applying it and the tables it reads.
@@ -354,16 +354,15 @@ def apply_request_log(spark: SparkSession, root: str) -> DataFrame:
     """
     requests = read_table(spark, root, "api_requests")
     tables = {t: read_table(spark, root, t) for t in ENTITY_TABLES}
+    paths = {t: table_path(root, t) for t in ENTITY_TABLES}
     store = run_dir(spark, "apply_request_log")
-    outcomes = None
     for i, name in enumerate(LOG_ORDER):
         m = apply_operator(name, tables, requests)
         step = m.outcomes.select("request_id", F.lit(ROUTES[name][0]).alias("route"), "status_code", "entity_id")
-        step = write_and_read(spark, step, f"{store}/outcomes/step={i:02d}")
-        outcomes = step if outcomes is None else outcomes.unionByName(step)
-        changed = {}
+        write_parquet(step, f"{store}/outcomes/{i:02d}")
         for t, df in m.tables.items():
-            changed[t] = write_and_read(spark, df, f"{store}/steps/{i:02d}/{t}")
-        tables.update(changed)
-    commit_tables(spark, f"{store}/tables", tables)
-    return outcomes
+            paths[t] = write_parquet(df, f"{store}/steps/{i:02d}/{t}")
+            tables[t] = spark.read.parquet(paths[t])
+    # The last written copy of each table becomes the next version, uncopied.
+    commit_paths(spark, f"{store}/tables", paths)
+    return spark.read.parquet(f"{store}/outcomes/*")

@@ -42,6 +42,16 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+COMMIT_SCHEMA = "version string, table_name string, rows_written bigint, path string"
+
+
+def _record(spark: SparkSession, root: str, version: str, rows: list[tuple[str, int, str]]) -> None:
+    record = spark.createDataFrame([(version, name, n, path) for name, n, path in rows], COMMIT_SCHEMA)
+    # The commit record is one small file, written last; until it exists the
+    # version is invisible to readers.
+    record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/version={version}")
+
+
 def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                   version: str | None = None) -> tuple[str, dict[str, int]]:
     """Write a new version of the table set at ``root`` and make it current.
@@ -52,35 +62,50 @@ def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     """
     root = root.rstrip("/")
     version = version or _new_version()
-    counts = {name: write_counted(df, f"{root}/v/{version}/{name}", name) for name, df in tables.items()}
-    record = spark.createDataFrame(
-        [(version, name, n) for name, n in counts.items()],
-        "version string, table_name string, rows_written bigint")
-    # The commit record is one small file; it is written last.
-    record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/version={version}")
-    return version, counts
+    rows = []
+    for name, df in tables.items():
+        path = f"{root}/v/{version}/{name}"
+        rows.append((name, write_counted(df, path, name), path))
+    _record(spark, root, version, rows)
+    return version, {name: n for name, n, _ in rows}
+
+
+def commit_paths(spark: SparkSession, root: str, paths: dict[str, str], version: str | None = None) -> str:
+    """Make tables already written elsewhere the next version, without copying them."""
+    root = root.rstrip("/")
+    version = version or _new_version()
+    rows = [(name, spark.read.parquet(path).count(), path) for name, path in paths.items()]
+    _record(spark, root, version, rows)
+    return version
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The latest committed version at ``root``, or None if there is none."""
     try:
-        commits = spark.read.schema("table_name string, rows_written bigint").json(f"{root.rstrip('/')}/_commits")
+        row = _commits(spark, root).agg(F.max("version")).first()
     except Exception:  # no commit yet
         return None
-    row = commits.withColumn("v", F.regexp_extract(F.input_file_name(), r"version=([^/]+)", 1)) \
-        .agg(F.max("v")).first()
     return row[0] if row else None
 
 
 def commit_log(spark: SparkSession, root: str, version: str) -> DataFrame:
-    return spark.read.schema("version string, table_name string, rows_written bigint") \
-        .json(f"{root.rstrip('/')}/_commits/version={version}")
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/version={version}")
 
 
-def read_current(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """Read table ``name`` of the current version of the table set."""
+def current_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """Table name to file path for the current version of the table set."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
+    return {r.table_name: r.path for r in commit_log(spark, root, version).collect()}
+
+
+def read_current(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """Read table ``name`` of the current version of the table set."""
+    path = current_paths(spark, root)[name]
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root.rstrip('/')}/v/{version}/{name}")
+    return reader.parquet(path)
