@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from comanda.functions.ranking import global_rank
 from comanda.functions.text import tokens
-from comanda.sources.tables import distinct_by_id
+from comanda.sources.tables import distinct_by_id, spread
 
 N_FEATURES = 1 << 16
 HOLDOUT_SHARE = 0.1
@@ -52,14 +52,14 @@ def split_products(products: DataFrame, work: str) -> tuple[DataFrame, DataFrame
 
 
 def fit_category_model(train: DataFrame) -> PipelineModel:
-    return category_pipeline().fit(_text(train))
+    return category_pipeline().fit(_text(spread(train)))
 
 
 def predict_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``id, predicted_category, confidence`` for rows with name and description."""
     labels = model.stages[0].labels
     # The label indexer is needed for training only; scoring starts after it.
-    scored = PipelineModel(model.stages[1:]).transform(_text(rows))
+    scored = PipelineModel(model.stages[1:]).transform(_text(spread(rows)))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
     return to_label.transform(scored).select(
         "id", "predicted_category", F.array_max(vector_to_array("probability")).alias("confidence"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.functions.parse import ISO_INSTANT
-from comanda.operators import availability, sketches
+from comanda.operators import availability, mutations, sketches
+from comanda.plans.changes import CANCEL_RESERVATIONS_SQL, CREATE_RESERVATIONS_SQL
 from comanda.session import run_dir
 from comanda.sources import docs
 from comanda.sources.store import write_and_read, write_parquet
@@ -195,3 +196,70 @@ WITH u AS (SELECT DISTINCT *, 1 AS prio, 'relational' AS source FROM reservation
 SELECT id, user_id, restaurant_id, date, guests, created_at, updated_at, source FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, prio DESC) AS n FROM u) WHERE n = 1
 """
+
+
+def availability_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """How often an answered availability check turns into a booking within an hour.
+
+    Checks are the answered (200) availability requests; bookings are the
+    accepted (201) booking requests of the same log; both are matched on
+    user, restaurant and exact slot.
+    """
+    checks_req = read_requests(spark, root, "GET /reservations/availability")
+    answered = availability.check_availability(checks_req, read_table(spark, root, "reservations")) \
+        .filter("status_code = 200").select("request_id", "restaurant_id", "date", "available")
+    checks = answered.join(checks_req.select("request_id", "actor_id", "request_ts"), "request_id")
+    booking_req = read_requests(spark, root, "POST /reservations")
+    created = mutations.create_reservations(read_table(spark, root, "reservations"),
+                                            read_table(spark, root, "restaurants"),
+                                            read_table(spark, root, "app_users"), booking_req)
+    booked = created.outcomes.filter("status_code = 201").select("request_id", "date").join(
+        booking_req.select("request_id", "actor_id", "restaurant_id", "request_ts"), "request_id")
+    return availability.check_conversion(checks, booked)
+
+
+def cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of bookings cancelled, per restaurant and month of the booked slot.
+
+    Bookings are the stored ones plus those the log's booking requests add;
+    cancellations are the log's accepted cancellations.
+    """
+    reservations = read_table(spark, root, "reservations")
+    created = mutations.create_reservations(reservations, read_table(spark, root, "restaurants"),
+                                            read_table(spark, root, "app_users"),
+                                            read_requests(spark, root, "POST /reservations"))
+    cancelled = mutations.cancel_reservations(reservations, read_requests(spark, root, "DELETE /reservations/:id"))
+    return availability.cancellation_rate(reservations, created.extras["slot_changes"],
+                                          cancelled.extras["slot_changes"])
+
+
+AVAILABILITY_CONVERSION_SQL = f"""
+WITH ck AS ({CHECK_AVAILABILITY_SQL}),
+r AS (SELECT DISTINCT ON (request_id) request_id, actor_id, request_ts, restaurant_id FROM api_requests),
+c AS (SELECT ck.request_id, ck.restaurant_id, ck.date, ck.available, r.actor_id, r.request_ts
+      FROM ck JOIN r USING (request_id) WHERE ck.status_code = 200),
+b AS (SELECT o.date, r.actor_id, r.restaurant_id, r.request_ts
+      FROM ({CREATE_RESERVATIONS_SQL}) o JOIN r USING (request_id) WHERE o.status_code = 201),
+m AS (SELECT c.*, EXISTS (SELECT 1 FROM b WHERE b.actor_id = c.actor_id AND b.restaurant_id = c.restaurant_id
+                          AND b.date = c.date AND b.request_ts >= c.request_ts
+                          AND epoch_us(b.request_ts) - epoch_us(c.request_ts) <= 3600000000) AS converted
+      FROM c)
+SELECT restaurant_id, CAST(timezone('UTC', request_ts) AS DATE) AS day, count(*) AS checks,
+       count(*) FILTER (WHERE NOT available) AS full_checks, count(*) FILTER (WHERE converted) AS converted,
+       count(*) FILTER (WHERE converted) / count(*) AS conversion_rate
+FROM m GROUP BY ALL
+"""
+
+CANCELLATION_RATE_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (id) id, restaurant_id, date FROM reservations),
+r AS (SELECT DISTINCT ON (request_id) request_id, restaurant_id FROM api_requests),
+created AS (SELECT r.restaurant_id, o.date FROM ({CREATE_RESERVATIONS_SQL}) o JOIN r USING (request_id)
+            WHERE o.status_code = 201),
+gone AS (SELECT v.restaurant_id, v.date FROM ({CANCEL_RESERVATIONS_SQL}) x JOIN v ON v.id = x.entity_id
+         WHERE x.status_code = 200),
+u AS (SELECT restaurant_id, date, 1 AS b, 0 AS c FROM v UNION ALL SELECT restaurant_id, date, 1, 0 FROM created
+      UNION ALL SELECT restaurant_id, date, 0, 1 FROM gone)
+SELECT restaurant_id, CAST(date_trunc('month', timezone('UTC', date)) AS DATE) AS month, sum(b) AS bookings,
+       sum(c) AS cancelled, CASE WHEN sum(b) > 0 THEN sum(c) / sum(b) END AS cancellation_rate
+FROM u GROUP BY ALL
+"""

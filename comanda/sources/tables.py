@@ -36,3 +36,13 @@ def read_requests(spark: SparkSession, root: str, *routes: str) -> DataFrame:
 def distinct_by_id(df: DataFrame) -> DataFrame:
     """Collapse exact copies of rows that share an id (bookings, orders)."""
     return df.dropDuplicates(["id"])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before CPU-heavy work.
+
+    A small Parquet file is a single split, so tokenizing it would run in
+    one task; a large input already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

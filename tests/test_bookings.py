@@ -16,6 +16,8 @@ CASES = [
     (bookings.peak_slot_profile, bookings.PEAK_SLOT_PROFILE_SQL),
     (bookings.double_bookings, bookings.DOUBLE_BOOKINGS_SQL),
     (bookings.repeat_diners, bookings.REPEAT_DINERS_SQL),
+    (bookings.availability_conversion, bookings.AVAILABILITY_CONVERSION_SQL),
+    (bookings.cancellation_rate, bookings.CANCELLATION_RATE_SQL),
 ]
 
 
