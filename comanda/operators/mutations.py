@@ -49,6 +49,27 @@ def _found(alias: str) -> Column:
     return F.col(f"{alias}_found").isNotNull()
 
 
+def _until(r: DataFrame, alias: str, removed: DataFrame | None) -> DataFrame:
+    """Treat a row deleted by an earlier request (``removed(id, removed_seq)``) as missing.
+
+    Used when several operators are applied to one log: a request after the
+    deletion of the row it names finds nothing, as it would one at a time.
+    """
+    if removed is None:
+        return r
+    gone = removed.select(F.col("id").alias(alias), F.col("removed_seq").alias(f"{alias}_removed"))
+    r = r.join(gone, alias, "left")
+    dead = F.col(f"{alias}_removed").isNotNull() & (F.col("seq") > F.col(f"{alias}_removed"))
+    return r.withColumn(f"{alias}_found", F.when(~dead, F.col(f"{alias}_found"))).drop(f"{alias}_removed")
+
+
+def removed_rows(outcomes: DataFrame, reqs: DataFrame, key: str = "path_id") -> DataFrame:
+    """``(id, removed_seq)`` of the rows deleted by accepted (200) delete requests."""
+    return (outcomes.filter(F.col("status_code") == 200).select("request_id")
+            .join(reqs.select("request_id", "seq", F.col(key).alias("id")), "request_id")
+            .groupBy("id").agg(F.min("seq").alias("removed_seq")))
+
+
 def _first_seq(reqs: DataFrame, key: str, eligible: Column, name: str = "_first") -> DataFrame:
     """Per key, the smallest seq among eligible requests, joined back."""
     firsts = reqs.filter(eligible).groupBy(key).agg(F.min("seq").alias(name))
@@ -125,7 +146,7 @@ def register_users(users: DataFrame, reqs: DataFrame) -> Mutation:
     return Mutation(outcomes, {"app_users": users.unionByName(new_rows)})
 
 
-def update_users(users: DataFrame, reqs: DataFrame) -> Mutation:
+def update_users(users: DataFrame, reqs: DataFrame, removed: dict | None = None) -> Mutation:
     """PUT /auth/update: patches the actor's own account.
 
     401 no actor, 404 unknown actor, 500 when the patch sets an email held by
@@ -138,7 +159,8 @@ def update_users(users: DataFrame, reqs: DataFrame) -> Mutation:
     sets_email = present("email")
     too_long = ((present("name") & (code_points("name") > 255))
                 | (sets_email & (code_points("email") > 255)))
-    r = reqs.join(accounts, "actor_id", "left").join(holders, "email", "left")
+    r = _until(reqs.join(accounts, "actor_id", "left"), "actor_id", (removed or {}).get("app_users"))
+    r = r.join(holders, "email", "left")
     held_by_other = sets_email & F.coalesce(
         (F.col("_holders") > 1) | (F.col("_holder") != F.col("actor_id")), F.lit(False))
     base_ok = signed_in() & _found("actor_id") & ~too_long
@@ -191,9 +213,10 @@ def delete_users(users: DataFrame, reservations: DataFrame, food_orders: DataFra
 
 # --------------------------------------------------------------------------- restaurants
 
-def create_restaurants(restaurants: DataFrame, users: DataFrame, reqs: DataFrame) -> Mutation:
+def create_restaurants(restaurants: DataFrame, users: DataFrame, reqs: DataFrame,
+                       removed: dict | None = None) -> Mutation:
     """POST /restaurants by admins, who then own the venue: 401, 403, 500, 201."""
-    r = reqs.join(_ids(users, "actor_id"), "actor_id", "left")
+    r = _until(reqs.join(_ids(users, "actor_id"), "actor_id", "left"), "actor_id", (removed or {}).get("app_users"))
     invalid = (F.col("name").isNull() | F.col("address").isNull() | (code_points("name") > 100)
                | ~_found("actor_id"))
     status = F.when(~signed_in(), 401).when(~is_admin(), 403).when(invalid, 500).otherwise(201)
@@ -209,9 +232,10 @@ def _owner_or_admin() -> Column:
     return is_admin() | eq_exact(F.col("actor_id"), F.col("_owner"))
 
 
-def update_restaurants(restaurants: DataFrame, reqs: DataFrame) -> Mutation:
+def update_restaurants(restaurants: DataFrame, reqs: DataFrame, removed: dict | None = None) -> Mutation:
     """PUT /restaurants/:id by the owner or an admin: 401, 404, 403, 500, 200."""
     r = reqs.join(_ids(restaurants, "path_id", F.col("owner_id").alias("_owner")), "path_id", "left")
+    r = _until(r, "path_id", (removed or {}).get("restaurants"))
     status = (F.when(~signed_in(), 401).when(~_found("path_id"), 404)
               .when(~_owner_or_admin(), 403)
               .when(present("name") & (code_points("name") > 100), 500).otherwise(200))
@@ -245,9 +269,11 @@ def delete_restaurants(restaurants: DataFrame, menus: DataFrame, reservations: D
 
 # --------------------------------------------------------------------------- dishes
 
-def create_menu_items(menus: DataFrame, restaurants: DataFrame, reqs: DataFrame) -> Mutation:
+def create_menu_items(menus: DataFrame, restaurants: DataFrame, reqs: DataFrame,
+                      removed: dict | None = None) -> Mutation:
     """POST /menus by admins for an existing restaurant: 401, 403, 404, 500, 201."""
     r = reqs.join(_ids(restaurants, "restaurant_id"), "restaurant_id", "left")
+    r = _until(r, "restaurant_id", (removed or {}).get("restaurants"))
     price = parse_price("price")
     invalid = F.col("name").isNull() | (code_points("name") > 100) | price.isNull()
     status = (F.when(~signed_in(), 401).when(~is_admin(), 403).when(~_found("restaurant_id"), 404)
@@ -298,7 +324,7 @@ def delete_menu_items(menus: DataFrame, reqs: DataFrame) -> Mutation:
 # --------------------------------------------------------------------------- bookings and orders
 
 def create_reservations(reservations: DataFrame, restaurants: DataFrame, users: DataFrame,
-                        reqs: DataFrame) -> Mutation:
+                        reqs: DataFrame, removed: dict | None = None) -> Mutation:
     """POST /reservations for the signed-in user: 401, 404, 500, 201.
 
     Capacity is not checked: a full slot is still booked. Each accepted
@@ -306,6 +332,8 @@ def create_reservations(reservations: DataFrame, restaurants: DataFrame, users:
     """
     r = (reqs.join(_ids(restaurants, "restaurant_id"), "restaurant_id", "left")
          .join(_ids(users, "actor_id"), "actor_id", "left"))
+    r = _until(_until(r, "restaurant_id", (removed or {}).get("restaurants")), "actor_id",
+               (removed or {}).get("app_users"))
     date, guests = parse_instant("date"), parse_whole("guests")
     invalid = ~_found("actor_id") | date.isNull() | guests.isNull()
     status = (F.when(~signed_in(), 401).when(~_found("restaurant_id"), 404)
@@ -346,10 +374,13 @@ def cancel_reservations(reservations: DataFrame, reqs: DataFrame) -> Mutation:
                     {"slot_changes": changes})
 
 
-def create_orders(food_orders: DataFrame, restaurants: DataFrame, users: DataFrame, reqs: DataFrame) -> Mutation:
+def create_orders(food_orders: DataFrame, restaurants: DataFrame, users: DataFrame, reqs: DataFrame,
+                  removed: dict | None = None) -> Mutation:
     """POST /orders for the signed-in user: 401, 404, 500, 201; status 'pendiente'."""
     r = (reqs.join(_ids(restaurants, "restaurant_id"), "restaurant_id", "left")
          .join(_ids(users, "actor_id"), "actor_id", "left"))
+    r = _until(_until(r, "restaurant_id", (removed or {}).get("restaurants")), "actor_id",
+               (removed or {}).get("app_users"))
     status = (F.when(~signed_in(), 401).when(~_found("restaurant_id"), 404)
               .when(~_found("actor_id"), 500).otherwise(201))
     r = (r.withColumn("_status", status)

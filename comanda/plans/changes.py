@@ -41,14 +41,39 @@ LOG_ORDER = ("register_users", "update_users", "create_restaurants", "update_res
              "delete_menu_items", "delete_restaurants", "delete_users")
 
 
-def apply_operator(name: str, tables: dict[str, DataFrame], requests: DataFrame) -> Mutation:
+# Operators that accept the deletion times of restaurants and accounts.
+ORDER_AWARE = ("update_users", "create_restaurants", "update_restaurants", "create_menu_items",
+               "create_reservations", "create_orders")
+
+
+def apply_operator(name: str, tables: dict[str, DataFrame], requests: DataFrame,
+                   removed: dict[str, DataFrame] | None = None) -> Mutation:
     """Apply the requests of operator ``name`` to ``tables`` (not stored)."""
     route, needs = ROUTES[name]
     reqs = requests.filter(F.col("route") == route).dropDuplicates(["request_id"])
     op = getattr(mutations, name)
+    if removed is not None and name in ORDER_AWARE:
+        return op(*[tables[t] for t in needs], reqs, removed=removed)
     return op(*[tables[t] for t in needs], reqs)
 
 
+def deletion_times(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame,
+                   out: str) -> dict[str, DataFrame]:
+    """When each restaurant and account is deleted by the log, found before replaying it.
+
+    Deletions depend only on the stored rows and the delete requests, so
+    they can be decided first; replaying the other operators with these
+    times makes a request that names an already deleted row fail as it
+    would one request at a time.
+    """
+    removed = {}
+    for name, table in (("delete_restaurants", "restaurants"), ("delete_users", "app_users")):
+        m = apply_operator(name, tables, requests)
+        reqs = requests.filter(F.col("route") == ROUTES[name][0]).dropDuplicates(["request_id"])
+        removed[table] = write_and_read(spark, mutations.removed_rows(m.outcomes, reqs), f"{out}/removed/{table}")
+    return removed
+
+
 def _store(spark: SparkSession, job: str, m: Mutation) -> DataFrame:
     out = run_dir(spark, job)
     outcomes = write_and_read(spark, m.outcomes, f"{out}/outcomes")
@@ -350,14 +375,17 @@ def apply_request_log(spark: SparkSession, root: str) -> DataFrame:
 
     Operators run in ``LOG_ORDER``, each over its own requests in seq order
     and on the tables left by the previous one; every request gets one
-    outcome. The next tables are committed together as one version.
+    outcome. Deletions run last but are decided first (``deletion_times``),
+    so requests naming a venue or account deleted earlier in the log fail.
+    The next tables are committed together as one version.
     """
     requests = read_table(spark, root, "api_requests")
     tables = {t: read_table(spark, root, t) for t in ENTITY_TABLES}
     paths = {t: table_path(root, t) for t in ENTITY_TABLES}
     store = run_dir(spark, "apply_request_log")
+    removed = deletion_times(spark, tables, requests, store)
     for i, name in enumerate(LOG_ORDER):
-        m = apply_operator(name, tables, requests)
+        m = apply_operator(name, tables, requests, removed)
         step = m.outcomes.select("request_id", F.lit(ROUTES[name][0]).alias("route"), "status_code", "entity_id")
         write_parquet(step, f"{store}/outcomes/{i:02d}")
         for t, df in m.tables.items():

@@ -267,3 +267,17 @@ def test_login_is_exact_and_misses_are_404(spark):
                  ("b", 2, None, None, {"email": "JUAN@example.com"}), ("c", 3, None, None, {}))
     got = {r.request_id: (r.status_code, r.user_id) for r in reads.login_lookup(reqs, users).collect()}
     assert got == {"a": (200, "abc123"), "b": (404, None), "c": (404, None)}
+
+
+def test_requests_after_a_deletion_see_the_row_gone(spark):
+    users = _users(spark, ("u1", "U", "u@x", "client"), ("adm", "A", "a@x", "admin"))
+    rest = _restaurants(spark, ("r1", "A", "adm"))
+    removed = {"restaurants": _df(spark, "id string, removed_seq long", [("r1", 5)]),
+               "app_users": _df(spark, "id string, removed_seq long", [("u1", 8)])}
+    reqs = _reqs(spark, "POST /orders", ("a", 4, "u1", "client", {"restaurant_id": "r1"}),
+                 ("b", 6, "u1", "client", {"restaurant_id": "r1"}))
+    m = mutations.create_orders(_df(spark, schemas.FOOD_ORDERS, []), rest, users, reqs, removed=removed)
+    assert _status(m.outcomes) == {"a": 201, "b": 404}
+    upd = mutations.update_users(users, _reqs(spark, "PUT /auth/update", ("c", 7, "u1", "client", {"name": "X"}),
+                                              ("d", 9, "u1", "client", {"name": "Y"})), removed=removed)
+    assert _status(upd.outcomes) == {"c": 200, "d": 404}
