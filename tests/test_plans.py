@@ -1,6 +1,8 @@
 """Physical plans of the lazy jobs: no Cartesian products, no row-at-a-time Python,
 no window without a partition key, and route filters pushed into the scan."""
 
+import re
+
 import pytest
 
 from comanda.plans import accounts, bookings, catalog, search, traffic
@@ -28,13 +30,24 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _unpartitioned_windows(plan):
+    """Window specs whose first item is an ordering or the frame, i.e. with no partition key."""
+    firsts = re.findall(r"windowspecdefinition\(([^,)]*)", plan)
+    return [f for f in firsts if " ASC NULLS" in f or " DESC NULLS" in f or f.startswith("specifiedwindowframe")]
+
+
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=[j.__name__ for j in LAZY_JOBS])
 def test_plan_has_no_cartesian_product_python_rows_or_global_window(spark, job):
     plan = _plan(job(spark, sf_dir("sf0.001")))
     for op in FORBIDDEN:
         assert op not in plan, op
-    if "Window" in plan:
-        assert "SinglePartition" not in plan
+    assert _unpartitioned_windows(plan) == []
+
+
+def test_the_window_check_sees_a_global_window(spark):
+    from pyspark.sql import Window, functions as F
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert _unpartitioned_windows(_plan(df))
 
 
 def test_route_filter_reaches_the_scan(spark):
