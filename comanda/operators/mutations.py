@@ -13,6 +13,12 @@ status. A batch equals applying its requests one at a time in ``seq`` order:
 * patches fold the accepted requests per row and field with
   ``max_by(value, seq)`` over the requests that set the field.
 
+Operators whose two backends disagree take ``profile``: ``"relational"``
+(the default) or ``"document"``. The document rules: a missing role becomes
+'client' and a missing description ''; empty required strings are invalid;
+the actor is not looked up on create; dish edits check the role before the
+dish; deletes leave dependants in place.
+
 New rows take ids hashed from their request id, so reruns and replays give
 the same ids, and a result used twice (outcomes and next table) may simply
 be recomputed rather than cached.
@@ -30,6 +36,18 @@ from comanda.functions.text import code_points, eq_exact, present
 from comanda.operators.access import is_admin, signed_in
 
 DEFAULT_TTL = 3600
+PROFILES = ("relational", "document")
+
+
+def _check_profile(profile: str) -> bool:
+    if profile not in PROFILES:
+        raise ValueError(f"profile must be one of {PROFILES}")
+    return profile == "document"
+
+
+def _filled(c: str, document: bool) -> Column:
+    """A required text: present, and in the document rules also non-empty."""
+    return F.col(c).isNotNull() & (F.col(c) != "") if document else F.col(c).isNotNull()
 
 
 @dataclass
@@ -123,15 +141,18 @@ def _deletions(ids: DataFrame, ts_col: str = "request_ts") -> DataFrame:
 
 # --------------------------------------------------------------------------- accounts
 
-def register_users(users: DataFrame, reqs: DataFrame) -> Mutation:
+def register_users(users: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
     """POST /auth/register: 400 taken email, then 500 invalid, else 201.
 
     The first *valid* request for a free email claims it; earlier invalid
     requests for that email get 500 and every later one gets 400.
     """
+    document = _check_profile(profile)
+    if document:
+        reqs = reqs.withColumn("role", F.coalesce("role", F.lit("client")))
     stored = (users.filter(F.col("email").isNotNull()).select("email").distinct()
               .withColumn("_stored", F.lit(True)))
-    valid = (F.col("name").isNotNull() & F.col("email").isNotNull() & F.col("password").isNotNull()
+    valid = (_filled("name", document) & _filled("email", document) & _filled("password", document)
              & (code_points("name") <= 255) & (code_points("email") <= 255)
              & F.coalesce(F.col("role").isin("client", "admin"), F.lit(False)))
     r = reqs.join(stored, "email", "left").withColumn("_valid", valid)
@@ -183,7 +204,7 @@ def update_users(users: DataFrame, reqs: DataFrame, removed: dict | None = None)
 
 
 def delete_users(users: DataFrame, reservations: DataFrame, food_orders: DataFrame,
-                 restaurants: DataFrame, reqs: DataFrame) -> Mutation:
+                 restaurants: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
     """DELETE /auth/delete/:id by admins: 401, 403, 404 (or deleted earlier), 200.
 
     Removing an account removes its bookings and orders; restaurants it owns
@@ -199,6 +220,8 @@ def delete_users(users: DataFrame, reservations: DataFrame, food_orders: DataFra
                                                        F.col("path_id").alias("_account"))
     gone = deleted.select(F.col("_account").alias("_gone")).withColumn("_was_deleted", F.lit(True))
     next_users = users.join(gone, users["id"] == gone["_gone"], "left_anti")
+    if _check_profile(profile):
+        return Mutation(outcomes, {"app_users": next_users}, {"cache_entries": _deletions(deleted)})
     next_res = reservations.join(gone, reservations["user_id"] == gone["_gone"], "left_anti")
     next_orders = food_orders.join(gone, food_orders["user_id"] == gone["_gone"], "left_anti")
     joined = restaurants.join(gone, restaurants["owner_id"] == gone["_gone"], "left")
@@ -214,11 +237,13 @@ def delete_users(users: DataFrame, reservations: DataFrame, food_orders: DataFra
 # --------------------------------------------------------------------------- restaurants
 
 def create_restaurants(restaurants: DataFrame, users: DataFrame, reqs: DataFrame,
-                       removed: dict | None = None) -> Mutation:
+                       removed: dict | None = None, profile: str = "relational") -> Mutation:
     """POST /restaurants by admins, who then own the venue: 401, 403, 500, 201."""
+    document = _check_profile(profile)
     r = _until(reqs.join(_ids(users, "actor_id"), "actor_id", "left"), "actor_id", (removed or {}).get("app_users"))
-    invalid = (F.col("name").isNull() | F.col("address").isNull() | (code_points("name") > 100)
-               | ~_found("actor_id"))
+    invalid = ~_filled("name", document) | ~_filled("address", document) | (code_points("name") > 100)
+    if not document:
+        invalid = invalid | ~_found("actor_id")
     status = F.when(~signed_in(), 401).when(~is_admin(), 403).when(invalid, 500).otherwise(201)
     r = r.withColumn("_status", status).withColumn("_new_id", uuid_from(F.lit("restaurants"), "request_id"))
     outcomes = _outcomes(r, F.col("_status"), F.col("_new_id"))
@@ -249,7 +274,7 @@ def update_restaurants(restaurants: DataFrame, reqs: DataFrame, removed: dict |
 
 
 def delete_restaurants(restaurants: DataFrame, menus: DataFrame, reservations: DataFrame,
-                       food_orders: DataFrame, reqs: DataFrame) -> Mutation:
+                       food_orders: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
     """DELETE /restaurants/:id by the owner or an admin, with its dependants."""
     r = reqs.join(_ids(restaurants, "path_id", F.col("owner_id").alias("_owner")), "path_id", "left")
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & _owner_or_admin())
@@ -258,6 +283,9 @@ def delete_restaurants(restaurants: DataFrame, menus: DataFrame, reservations: D
     r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     gone = r.filter(F.col("_status") == 200).select(F.col("path_id").alias("_gone"))
+    if _check_profile(profile):
+        return Mutation(outcomes, {"restaurants": restaurants.join(gone, restaurants["id"] == gone["_gone"],
+                                                                   "left_anti")})
     tables = {
         "restaurants": restaurants.join(gone, restaurants["id"] == gone["_gone"], "left_anti"),
         "menus": menus.join(gone, menus["restaurant_id"] == gone["_gone"], "left_anti"),
@@ -270,12 +298,15 @@ def delete_restaurants(restaurants: DataFrame, menus: DataFrame, reservations: D
 # --------------------------------------------------------------------------- dishes
 
 def create_menu_items(menus: DataFrame, restaurants: DataFrame, reqs: DataFrame,
-                      removed: dict | None = None) -> Mutation:
+                      removed: dict | None = None, profile: str = "relational") -> Mutation:
     """POST /menus by admins for an existing restaurant: 401, 403, 404, 500, 201."""
+    document = _check_profile(profile)
+    if document:
+        reqs = reqs.withColumn("description", F.coalesce("description", F.lit("")))
     r = reqs.join(_ids(restaurants, "restaurant_id"), "restaurant_id", "left")
     r = _until(r, "restaurant_id", (removed or {}).get("restaurants"))
     price = parse_price("price")
-    invalid = F.col("name").isNull() | (code_points("name") > 100) | price.isNull()
+    invalid = ~_filled("name", document) | (code_points("name") > 100) | price.isNull()
     status = (F.when(~signed_in(), 401).when(~is_admin(), 403).when(~_found("restaurant_id"), 404)
               .when(invalid, 500).otherwise(201))
     r = (r.withColumn("_status", status).withColumn("_price", price)
@@ -288,17 +319,22 @@ def create_menu_items(menus: DataFrame, restaurants: DataFrame, reqs: DataFrame,
     return Mutation(outcomes, {"menus": menus.unionByName(new_rows)})
 
 
-def update_menu_items(menus: DataFrame, reqs: DataFrame) -> Mutation:
-    """PUT /menus/:id by admins: 401, 404, 403, 500, 200.
+def update_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
+    """PUT /menus/:id by admins: 401, 404, 403, 500, 200 (document: 403 before 404).
 
     Fields are set only from non-null, non-empty text; a price text of '0'
     is such a value and sets 0.00.
     """
+    document = _check_profile(profile)
     r = reqs.join(_ids(menus, "path_id"), "path_id", "left")
     price = parse_price("price")
     invalid = (present("name") & (code_points("name") > 100)) | (present("price") & price.isNull())
-    status = (F.when(~signed_in(), 401).when(~_found("path_id"), 404).when(~is_admin(), 403)
-              .when(invalid, 500).otherwise(200))
+    status = F.when(~signed_in(), 401)
+    if document:
+        status = status.when(~is_admin(), 403).when(~_found("path_id"), 404)
+    else:
+        status = status.when(~_found("path_id"), 404).when(~is_admin(), 403)
+    status = status.when(invalid, 500).otherwise(200)
     r = r.withColumn("_status", status).withColumn("_price", price)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     folded = _fold(r.filter(F.col("_status") == 200), "path_id", {
@@ -309,12 +345,17 @@ def update_menu_items(menus: DataFrame, reqs: DataFrame) -> Mutation:
     return Mutation(outcomes, {"menus": _patch(menus, folded, ["name", "description", "price"])})
 
 
-def delete_menu_items(menus: DataFrame, reqs: DataFrame) -> Mutation:
-    """DELETE /menus/:id by admins: 401, 404 (or deleted earlier), 403, 200."""
+def delete_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
+    """DELETE /menus/:id by admins: 401, 404 (or deleted earlier), 403, 200 (document: 403 first)."""
+    document = _check_profile(profile)
     r = reqs.join(_ids(menus, "path_id"), "path_id", "left")
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & is_admin())
-    status = (F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404)
-              .when(~is_admin(), 403).otherwise(200))
+    missing = ~_found("path_id") | _after_first()
+    status = F.when(~signed_in(), 401)
+    if document:
+        status = status.when(~is_admin(), 403).when(missing, 404).otherwise(200)
+    else:
+        status = status.when(missing, 404).when(~is_admin(), 403).otherwise(200)
     r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("path_id"))
     gone = r.filter(F.col("_status") == 200).select(F.col("path_id").alias("_gone"))
@@ -324,7 +365,7 @@ def delete_menu_items(menus: DataFrame, reqs: DataFrame) -> Mutation:
 # --------------------------------------------------------------------------- bookings and orders
 
 def create_reservations(reservations: DataFrame, restaurants: DataFrame, users: DataFrame,
-                        reqs: DataFrame, removed: dict | None = None) -> Mutation:
+                        reqs: DataFrame, removed: dict | None = None, profile: str = "relational") -> Mutation:
     """POST /reservations for the signed-in user: 401, 404, 500, 201.
 
     Capacity is not checked: a full slot is still booked. Each accepted
@@ -335,7 +376,9 @@ def create_reservations(reservations: DataFrame, restaurants: DataFrame, users:
     r = _until(_until(r, "restaurant_id", (removed or {}).get("restaurants")), "actor_id",
                (removed or {}).get("app_users"))
     date, guests = parse_instant("date"), parse_whole("guests")
-    invalid = ~_found("actor_id") | date.isNull() | guests.isNull()
+    invalid = date.isNull() | guests.isNull()
+    if not _check_profile(profile):
+        invalid = invalid | ~_found("actor_id")
     status = (F.when(~signed_in(), 401).when(~_found("restaurant_id"), 404)
               .when(invalid, 500).otherwise(201))
     r = (r.withColumn("_status", status).withColumn("_date", date).withColumn("_guests", guests)
@@ -375,14 +418,15 @@ def cancel_reservations(reservations: DataFrame, reqs: DataFrame) -> Mutation:
 
 
 def create_orders(food_orders: DataFrame, restaurants: DataFrame, users: DataFrame, reqs: DataFrame,
-                  removed: dict | None = None) -> Mutation:
+                  removed: dict | None = None, profile: str = "relational") -> Mutation:
     """POST /orders for the signed-in user: 401, 404, 500, 201; status 'pendiente'."""
     r = (reqs.join(_ids(restaurants, "restaurant_id"), "restaurant_id", "left")
          .join(_ids(users, "actor_id"), "actor_id", "left"))
     r = _until(_until(r, "restaurant_id", (removed or {}).get("restaurants")), "actor_id",
                (removed or {}).get("app_users"))
+    actor_missing = F.lit(False) if _check_profile(profile) else ~_found("actor_id")
     status = (F.when(~signed_in(), 401).when(~_found("restaurant_id"), 404)
-              .when(~_found("actor_id"), 500).otherwise(201))
+              .when(actor_missing, 500).otherwise(201))
     r = (r.withColumn("_status", status)
          .withColumn("_new_id", uuid_from(F.lit("food_orders"), "request_id")))
     outcomes = _outcomes(r, F.col("_status"), F.col("_new_id"))

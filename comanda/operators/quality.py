@@ -28,40 +28,52 @@ def _parent_flag(child: DataFrame, fk: str, parent: DataFrame, flag: str) -> Dat
     return child.join(ids, fk, "left")
 
 
-def validate_users(users: DataFrame) -> DataFrame:
-    """Account rules; the stored uniqueness rule on email is exact."""
+def _missing(c: str, profile: str) -> Column:
+    """Null, or in the document rules also the empty string."""
+    if profile == "document":
+        return F.col(c).isNull() | (F.col(c) == "")
+    return F.col(c).isNull()
+
+
+def validate_users(users: DataFrame, profile: str = "relational") -> DataFrame:
+    """Account rules; the stored uniqueness rule on email is exact.
+
+    In the document rules a missing role defaults to 'client' and empty
+    required strings count as missing.
+    """
     dup = (users.filter(F.col("email").isNotNull()).groupBy("email")
            .agg(F.count(F.lit(1)).alias("_holders")))
     u = users.join(dup, "email", "left")
+    role = F.coalesce(F.col("role"), F.lit("client")) if profile == "document" else F.col("role")
     errors = _errors(
-        ("name_missing", F.col("name").isNull()),
+        ("name_missing", _missing("name", profile)),
         ("name_too_long", code_points("name") > 255),
-        ("email_missing", F.col("email").isNull()),
+        ("email_missing", _missing("email", profile)),
         ("email_too_long", code_points("email") > 255),
         ("email_duplicate", F.coalesce(F.col("_holders") > 1, F.lit(False))),
-        ("password_missing", F.col("password").isNull()),
-        ("role_missing", F.col("role").isNull()),
-        ("role_invalid", F.col("role").isNotNull() & ~F.col("role").isin(*ROLES)),
+        ("password_missing", _missing("password", profile)),
+        ("role_missing", role.isNull()),
+        ("role_invalid", role.isNotNull() & ~role.isin(*ROLES)),
     )
     return _with_verdict(u, errors).drop("_holders")
 
 
-def validate_restaurants(restaurants: DataFrame, users: DataFrame) -> DataFrame:
+def validate_restaurants(restaurants: DataFrame, users: DataFrame, profile: str = "relational") -> DataFrame:
     r = _parent_flag(restaurants, "owner_id", users, "_owner_found")
     errors = _errors(
-        ("name_missing", F.col("name").isNull()),
+        ("name_missing", _missing("name", profile)),
         ("name_too_long", code_points("name") > 100),
-        ("address_missing", F.col("address").isNull()),
+        ("address_missing", _missing("address", profile)),
         ("owner_missing", F.col("owner_id").isNull()),
         ("owner_unknown", F.col("owner_id").isNotNull() & F.col("_owner_found").isNull()),
     )
     return _with_verdict(r, errors).drop("_owner_found")
 
 
-def validate_menus(menus: DataFrame, restaurants: DataFrame) -> DataFrame:
+def validate_menus(menus: DataFrame, restaurants: DataFrame, profile: str = "relational") -> DataFrame:
     m = _parent_flag(menus, "restaurant_id", restaurants, "_rest_found")
     errors = _errors(
-        ("name_missing", F.col("name").isNull()),
+        ("name_missing", _missing("name", profile)),
         ("name_too_long", code_points("name") > 100),
         ("price_missing", F.col("price").isNull()),
         ("restaurant_unknown", F.col("_rest_found").isNull()),

@@ -281,3 +281,42 @@ def test_requests_after_a_deletion_see_the_row_gone(spark):
     upd = mutations.update_users(users, _reqs(spark, "PUT /auth/update", ("c", 7, "u1", "client", {"name": "X"}),
                                               ("d", 9, "u1", "client", {"name": "Y"})), removed=removed)
     assert _status(upd.outcomes) == {"c": 200, "d": 404}
+
+
+# --------------------------------------------------------------------------- document rules
+
+def test_document_rules_default_role_and_reject_empty_strings(spark):
+    users = _users(spark, ("u1", "Ana", "ana@example.com", "client"))
+    reqs = _reqs(spark, "POST /auth/register",
+                 ("a", 1, None, None, {"name": "Test", "email": "test@example.com", "password": "p"}),
+                 ("b", 2, None, None, {"name": "", "email": "b@example.com", "password": "p", "role": "client"}))
+    rel = _status(mutations.register_users(users, reqs).outcomes)
+    doc = mutations.register_users(users, reqs, profile="document")
+    assert rel == {"a": 500, "b": 201}
+    assert _status(doc.outcomes) == {"a": 201, "b": 500}
+    assert doc.tables["app_users"].filter("email = 'test@example.com'").first().role == "client"
+
+
+def test_document_rules_check_role_before_the_dish(spark):
+    menus = _df(spark, schemas.MENUS, [("m1", "Casado", None, Decimal("1.00"), "r1", T0, T0)])
+    reqs = _reqs(spark, "PUT /menus/:id", ("a", 1, "cli", "client", {"path_id": "nope", "name": "X"}))
+    assert _status(mutations.update_menu_items(menus, reqs).outcomes) == {"a": 404}
+    assert _status(mutations.update_menu_items(menus, reqs, profile="document").outcomes) == {"a": 403}
+    dreqs = _reqs(spark, "DELETE /menus/:id", ("b", 2, "cli", "client", {"path_id": "nope"}))
+    assert _status(mutations.delete_menu_items(menus, dreqs).outcomes) == {"b": 404}
+    assert _status(mutations.delete_menu_items(menus, dreqs, profile="document").outcomes) == {"b": 403}
+
+
+def test_document_rules_leave_dependants_and_skip_actor_lookup(spark):
+    users = _users(spark, ("adm", "A", "a@x", "admin"))
+    rest = _restaurants(spark, ("r1", "A", "adm"))
+    menus = _df(spark, schemas.MENUS, [("m1", "Casado", None, Decimal("1.00"), "r1", T0, T0)])
+    res = _df(spark, schemas.RESERVATIONS, [("v1", "u1", "r1", T0, 2, T0, T0)])
+    orders = _df(spark, schemas.FOOD_ORDERS, [("o1", "u1", "r1", "pendiente", T0, T0)])
+    reqs = _reqs(spark, "DELETE /restaurants/:id", ("a", 1, "adm", "admin", {"path_id": "r1"}))
+    m = mutations.delete_restaurants(rest, menus, res, orders, reqs, profile="document")
+    assert _status(m.outcomes) == {"a": 200}
+    assert set(m.tables) == {"restaurants"}
+    order_reqs = _reqs(spark, "POST /orders", ("b", 2, "ghost", "client", {"restaurant_id": "r1"}))
+    assert _status(mutations.create_orders(orders, rest, users, order_reqs).outcomes) == {"b": 500}
+    assert _status(mutations.create_orders(orders, rest, users, order_reqs, profile="document").outcomes) == {"b": 201}
