@@ -38,6 +38,16 @@ def write_counted(df: DataFrame, path: str, name: str) -> int:
     return int(obs.get["rows"])
 
 
+def append_rows(df: DataFrame, path: str, name: str = "rows") -> int:
+    """Bulk insert: append ``df`` to the table at ``path``; return the rows appended.
+
+    The count is measured while writing, so the rows are not read twice.
+    """
+    obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return int(obs.get["rows"])
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
