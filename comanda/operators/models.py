@@ -76,25 +76,59 @@ def held_out_accuracy(model: PipelineModel, test: DataFrame, train: DataFrame) -
             "majority_share": float(majority[0] or 0.0), "trained": int(majority[1] or 0)}
 
 
-def seasonal_forecast(reservations: DataFrame, horizon_days: int = 28) -> DataFrame:
+def seasonal_forecast(reservations: DataFrame, horizon_days: int = 28, cutoff=None) -> DataFrame:
     """Expected bookings per restaurant slot over the days after the history.
 
-    A slot's forecast is the mean number of bookings it had per week of
-    history on the same weekday and time of day. History is every booking
-    made up to the latest booking time; the horizon is the ``horizon_days``
-    days after the last booked slot.
+    Multiplicative seasonal model: a restaurant's bookings per week of
+    history times the share of all bookings that fall on the slot's weekday
+    and time of day. Pooling the weekly pattern over all restaurants keeps
+    sparse slots from being forecast from a handful of bookings. History is
+    every booked slot before ``cutoff`` (default: after the last booked
+    slot); the horizon is the ``horizon_days`` days from the cutoff's day on.
     """
-    res = distinct_by_id(reservations.select("id", "restaurant_id", "date", "created_at"))
-    bounds = res.agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    profile = (res.groupBy("restaurant_id", F.dayofweek("date").alias("dow"),
-                           F.date_format("date", "HH:mm").alias("slot_time"))
-               .agg(F.count(F.lit(1)).alias("bookings")))
+    res = distinct_by_id(reservations.select("id", "restaurant_id", "date"))
+    if cutoff is not None:
+        res = res.filter(F.col("date") < F.lit(cutoff).cast("timestamp"))
+        first_day = F.to_date(F.lit(cutoff).cast("timestamp"))
+    else:
+        first_day = F.date_add(F.to_date(F.col("last")), 1)
+    res = res.withColumn("dow", F.dayofweek("date")).withColumn("slot_time", F.date_format("date", "HH:mm"))
+    bounds = res.agg(F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("total"))
     days = bounds.select(
-        F.explode(F.sequence(F.date_add(F.to_date("last"), 1), F.date_add(F.to_date("last"), horizon_days)))
-        .alias("day"), ((F.datediff(F.to_date("last"), F.to_date("first")) + 1) / 7.0).alias("weeks"))
-    days = days.withColumn("dow", F.dayofweek("day"))
-    out = profile.join(F.broadcast(days), "dow")  # at most horizon_days rows
+        F.explode(F.sequence(first_day, F.date_add(first_day, horizon_days - 1))).alias("day"),
+        F.greatest(F.datediff(first_day, F.to_date("first")) / 7.0, F.lit(1.0)).alias("weeks"), "total") \
+        .withColumn("dow", F.dayofweek("day"))
+    # The calendar has at most horizon_days x 1440 (day, minute) cells whatever
+    # the data size; it is handed to every restaurant as one array, so each
+    # restaurant's forecast rows come from an explode, not from a join.
+    shares = res.groupBy("dow", "slot_time").agg(F.count(F.lit(1)).alias("n"))
+    cells = shares.join(F.broadcast(days), "dow").select(
+        F.struct("day", "slot_time", "weeks", (F.col("n") / F.col("total")).alias("share")).alias("c"))
+    calendar = cells.agg(F.collect_list("c")).scalar()
+    rates = res.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("bookings"))
+    out = rates.select("restaurant_id", "bookings", F.explode(calendar).alias("c")).select(
+        "restaurant_id", "bookings", "c.day", "c.slot_time", "c.weeks", "c.share")
     slot = F.to_timestamp(F.concat_ws(" ", F.col("day").cast("string"), F.col("slot_time")), "yyyy-MM-dd HH:mm")
-    w = F.greatest(F.col("weeks"), F.lit(1.0))
-    return out.select("restaurant_id", slot.alias("date"), (F.col("bookings") / w).alias("forecast_bookings"),
-                      F.col("weeks").alias("history_weeks"), ((F.col("bookings") / w) >= 10).alias("expected_full"))
+    forecast = F.col("bookings") / F.col("weeks") * F.col("share")
+    return out.select("restaurant_id", slot.alias("date"), forecast.alias("forecast_bookings"),
+                      F.col("weeks").alias("history_weeks"), (forecast >= 10).alias("expected_full"))
+
+
+def forecast_backtest(reservations: DataFrame, cutoff, horizon_days: int = 28) -> dict[str, float]:
+    """Mean squared error per slot of the forecast made at ``cutoff``, and of a zero forecast.
+
+    Slots are those forecast or booked in the horizon after the cutoff. The
+    forecast is a mean, so squared error is the loss it should lower (most
+    slots are empty, and absolute error would favour forecasting zero).
+    """
+    fc = seasonal_forecast(reservations, horizon_days, cutoff).select("restaurant_id", "date", "forecast_bookings")
+    start = F.lit(cutoff).cast("timestamp")
+    actual = (distinct_by_id(reservations.select("id", "restaurant_id", "date"))
+              .filter((F.col("date") >= F.date_trunc("day", start))
+                      & (F.col("date") < F.date_trunc("day", start) + F.make_interval(days=F.lit(horizon_days))))
+              .groupBy("restaurant_id", "date").agg(F.count(F.lit(1)).alias("actual")))
+    both = fc.join(actual, ["restaurant_id", "date"], "full").fillna(0, ["forecast_bookings", "actual"])
+    err = F.col("forecast_bookings") - F.col("actual")
+    row = both.agg(F.avg(err * err), F.avg((F.col("actual") * F.col("actual")).cast("double")),
+                   F.count(F.lit(1))).first()
+    return {"mse": float(row[0] or 0.0), "zero_mse": float(row[1] or 0.0), "slots": int(row[2])}

@@ -49,3 +49,12 @@ def test_forecast_covers_future_days_only(spark):
     assert f.count() > 0
     assert f.filter(F.col("date") <= F.lit(last)).count() == 0
     assert f.filter(F.col("forecast_bookings") <= 0).count() == 0
+
+
+def test_forecast_beats_a_zero_forecast_on_held_out_weeks(spark):
+    import datetime as dt
+    root = sf_dir("sf0.1")
+    res = spark.read.parquet(os.path.join(root, "reservations.parquet"))
+    m = models.forecast_backtest(res, dt.datetime(2026, 6, 1))
+    assert m["slots"] > 0
+    assert m["mse"] < m["zero_mse"], m
