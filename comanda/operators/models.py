@@ -76,6 +76,9 @@ def held_out_accuracy(model: PipelineModel, test: DataFrame, train: DataFrame) -
             "majority_share": float(majority[0] or 0.0), "trained": int(majority[1] or 0)}
 
 
+MIN_CELL_SHARE = 0.001  # a weekday-time cell is a slot when it holds at least this share of bookings
+
+
 def seasonal_forecast(reservations: DataFrame, horizon_days: int = 28, cutoff=None) -> DataFrame:
     """Expected bookings per restaurant slot over the days after the history.
 
@@ -85,6 +88,8 @@ def seasonal_forecast(reservations: DataFrame, horizon_days: int = 28, cutoff=No
     sparse slots from being forecast from a handful of bookings. History is
     every booked slot before ``cutoff`` (default: after the last booked
     slot); the horizon is the ``horizon_days`` days from the cutoff's day on.
+    Slots are the weekday-time cells holding at least ``MIN_CELL_SHARE`` of
+    all bookings; one-off times off the grid get no forecast row.
     """
     res = distinct_by_id(reservations.select("id", "restaurant_id", "date"))
     if cutoff is not None:
@@ -102,8 +107,9 @@ def seasonal_forecast(reservations: DataFrame, horizon_days: int = 28, cutoff=No
     # the data size; it is handed to every restaurant as one array, so each
     # restaurant's forecast rows come from an explode, not from a join.
     shares = res.groupBy("dow", "slot_time").agg(F.count(F.lit(1)).alias("n"))
-    cells = shares.join(F.broadcast(days), "dow").select(
-        F.struct("day", "slot_time", "weeks", (F.col("n") / F.col("total")).alias("share")).alias("c"))
+    cells = (shares.join(F.broadcast(days), "dow").withColumn("share", F.col("n") / F.col("total"))
+             .filter(F.col("share") >= MIN_CELL_SHARE)
+             .select(F.struct("day", "slot_time", "weeks", "share").alias("c")))
     calendar = cells.agg(F.collect_list("c")).scalar()
     rates = res.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("bookings"))
     out = rates.select("restaurant_id", "bookings", F.explode(calendar).alias("c")).select(
