@@ -51,9 +51,9 @@ def owner_access_decisions(requests: DataFrame, restaurants: DataFrame, food_ord
     """
     reqs = requests.filter(F.col("route").isin(*OWNER_ROUTES) & signed_in())
     owners = restaurants.select(F.col("id").alias("path_id"), F.col("owner_id").alias("_owner"),
-                                F.lit("restaurants").alias("_table"), F.lit(True).alias("_found")).dropDuplicates(["path_id"])
+                                F.lit("restaurants").alias("_table"), F.lit(True).alias("_found"))
     buyers = food_orders.select(F.col("id").alias("path_id"), F.col("user_id").alias("_owner"),
-                                F.lit("food_orders").alias("_table"), F.lit(True).alias("_found")).dropDuplicates(["path_id"])
+                                F.lit("food_orders").alias("_table"), F.lit(True).alias("_found")).distinct()
     targets = owners.unionByName(buyers)
     table = F.when(F.col("route") == "DELETE /orders/:id", "food_orders").otherwise("restaurants")
     joined = reqs.withColumn("_table", table).join(targets, ["_table", "path_id"], "left")

@@ -57,10 +57,15 @@ class Mutation:
     extras: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _ids(table: DataFrame, alias: str, *cols: str) -> DataFrame:
-    """Distinct ids of ``table`` with a found-flag, for existence checks."""
-    return (table.select(F.col("id").alias(alias), *cols).dropDuplicates([alias])
-            .withColumn(f"{alias}_found", F.lit(True)))
+def _ids(table: DataFrame, alias: str, *cols: str, copies: bool = False) -> DataFrame:
+    """Ids of ``table`` with a found-flag, for existence checks.
+
+    Accounts, restaurants and dishes have unique ids. Bookings and orders
+    (``copies=True``) may hold exact copies of a row, so their distinct
+    projected rows are taken, which are their distinct ids.
+    """
+    ids = table.select(F.col("id").alias(alias), *cols)
+    return (ids.distinct() if copies else ids).withColumn(f"{alias}_found", F.lit(True))
 
 
 def _found(alias: str) -> Column:
@@ -401,7 +406,8 @@ def cancel_reservations(reservations: DataFrame, reqs: DataFrame) -> Mutation:
 
     Ownership is not checked. Each cancellation yields a -1 slot change.
     """
-    slots = _ids(reservations, "path_id", F.col("restaurant_id").alias("_rid"), F.col("date").alias("_date"))
+    slots = _ids(reservations, "path_id", F.col("restaurant_id").alias("_rid"), F.col("date").alias("_date"),
+                 copies=True)
     r = reqs.join(slots, "path_id", "left")
     r = _first_seq(r, "path_id", signed_in() & _found("path_id"))
     status = F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404).otherwise(200)
@@ -439,7 +445,7 @@ def create_orders(food_orders: DataFrame, restaurants: DataFrame, users: DataFra
 
 def cancel_orders(food_orders: DataFrame, reqs: DataFrame) -> Mutation:
     """DELETE /orders/:id by the order's own user only: 401, 404, 403, 200."""
-    r = reqs.join(_ids(food_orders, "path_id", F.col("user_id").alias("_owner")), "path_id", "left")
+    r = reqs.join(_ids(food_orders, "path_id", F.col("user_id").alias("_owner"), copies=True), "path_id", "left")
     owner = eq_exact(F.col("actor_id"), F.col("_owner"))
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & owner)
     status = (F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404)
@@ -461,7 +467,7 @@ def cascade_delete_preview(reqs: DataFrame, restaurants: DataFrame, users: DataF
     so a hot parent costs one row, not all of its children.
     """
     def per_key(df: DataFrame, key: str, name: str) -> DataFrame:
-        return (df.select("id", F.col(key).alias("target_id")).dropDuplicates(["id"])
+        return (df.select("id", F.col(key).alias("target_id")).distinct()
                 .groupBy("target_id").agg(F.count(F.lit(1)).alias(name)))
 
     rest_req = (reqs.filter(F.col("route") == "DELETE /restaurants/:id")
@@ -475,7 +481,7 @@ def cascade_delete_preview(reqs: DataFrame, restaurants: DataFrame, users: DataF
                 .join(users.select(F.col("id").alias("path_id")).distinct(), "path_id", "left_semi")
                 .select("request_id", F.col("path_id").alias("target_id")))
     owned = (restaurants.filter(F.col("owner_id").isNotNull()).select("id", F.col("owner_id").alias("target_id"))
-             .dropDuplicates(["id"]).groupBy("target_id").agg(F.count(F.lit(1)).alias("owned_restaurants")))
+             .groupBy("target_id").agg(F.count(F.lit(1)).alias("owned_restaurants")))
     acct = (user_req.withColumn("menus", F.lit(0).cast("bigint"))
             .join(per_key(reservations, "user_id", "reservations"), "target_id", "left")
             .join(per_key(food_orders, "user_id", "orders"), "target_id", "left")

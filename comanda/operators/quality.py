@@ -126,7 +126,7 @@ def orphan_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Children, orphans and null keys for each of the six links."""
     parts = []
     for child, fk, parent in LINKS:
-        c = tables[child].select("id", fk).dropDuplicates(["id"])
+        c = tables[child].select("id", fk).distinct()
         flagged = check_references(c, fk, tables[parent])
         parts.append(flagged.agg(
             F.count(F.when(F.col(fk).isNotNull(), 1)).alias("children"),

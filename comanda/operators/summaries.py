@@ -24,8 +24,7 @@ def _zero(*names: str):
 
 def restaurant_overview(restaurants: DataFrame, users: DataFrame, menus: DataFrame,
                         reservations: DataFrame, food_orders: DataFrame) -> DataFrame:
-    owners = users.select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name")) \
-        .dropDuplicates(["owner_id"])
+    owners = users.select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"))
     dishes = (menus.groupBy(F.col("restaurant_id")).agg(
         F.count(F.lit(1)).alias("dishes"), F.min("price").alias("min_price"), F.max("price").alias("max_price")))
     r = (restaurants.select(F.col("id").alias("restaurant_id"), "name", "owner_id")
@@ -40,15 +39,14 @@ def restaurant_overview(restaurants: DataFrame, users: DataFrame, menus: DataFra
 def owner_portfolio(restaurants: DataFrame, users: DataFrame, reservations: DataFrame,
                     food_orders: DataFrame) -> DataFrame:
     owned = restaurants.filter(F.col("owner_id").isNotNull()).select(
-        F.col("id").alias("restaurant_id"), "owner_id").dropDuplicates(["restaurant_id"])
+        F.col("id").alias("restaurant_id"), "owner_id")
     per_rest = (owned.join(_count_by(reservations, "restaurant_id", "bookings"), "restaurant_id", "left")
                 .join(_count_by(food_orders, "restaurant_id", "orders"), "restaurant_id", "left"))
     per_owner = per_rest.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("restaurants"),
         F.coalesce(F.sum("bookings"), F.lit(0)).cast("bigint").alias("bookings"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"))
-    accounts = users.select(F.col("id").alias("owner_id"), "role", F.lit(True).alias("_known")) \
-        .dropDuplicates(["owner_id"])
+    accounts = users.select(F.col("id").alias("owner_id"), "role", F.lit(True).alias("_known"))
     return per_owner.join(accounts, "owner_id", "left").select(
         "owner_id", F.col("_known").isNotNull().alias("owner_known"), "role", "restaurants", "bookings", "orders")
 
@@ -64,7 +62,7 @@ def user_activity_summary(users: DataFrame, reservations: DataFrame, food_orders
     places = (res.select("user_id", "restaurant_id").unionByName(orders.select("user_id", "restaurant_id"))
               .filter(F.col("restaurant_id").isNotNull()).distinct()
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("restaurants")))
-    u = (users.select(F.col("id").alias("user_id")).dropDuplicates(["user_id"])
+    u = (users.select(F.col("id").alias("user_id"))
          .join(res_agg, "user_id", "left").join(ord_agg, "user_id", "left").join(places, "user_id", "left"))
     return u.select("user_id", *_zero("reservations", "guests", "orders", "restaurants"),
                     F.greatest("_r_last", "_o_last").alias("last_activity"))

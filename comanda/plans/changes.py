@@ -50,7 +50,7 @@ def apply_operator(name: str, tables: dict[str, DataFrame], requests: DataFrame,
                    removed: dict[str, DataFrame] | None = None) -> Mutation:
     """Apply the requests of operator ``name`` to ``tables`` (not stored)."""
     route, needs = ROUTES[name]
-    reqs = requests.filter(F.col("route") == route).dropDuplicates(["request_id"])
+    reqs = requests.filter(F.col("route") == route).distinct()
     op = getattr(mutations, name)
     if removed is not None and name in ORDER_AWARE:
         return op(*[tables[t] for t in needs], reqs, removed=removed)
@@ -69,7 +69,7 @@ def deletion_times(spark: SparkSession, tables: dict[str, DataFrame], requests:
     removed = {}
     for name, table in (("delete_restaurants", "restaurants"), ("delete_users", "app_users")):
         m = apply_operator(name, tables, requests)
-        reqs = requests.filter(F.col("route") == ROUTES[name][0]).dropDuplicates(["request_id"])
+        reqs = requests.filter(F.col("route") == ROUTES[name][0]).distinct()
         removed[table] = write_and_read(spark, mutations.removed_rows(m.outcomes, reqs), f"{out}/removed/{table}")
     return removed
 

@@ -21,12 +21,14 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 def distinct_requests(requests: DataFrame, *routes: str) -> DataFrame:
     """One row per request_id, optionally restricted to some routes.
 
-    Redeliveries are identical rows, so any copy stands for the request.
-    The route filter is applied first so that it reaches the Parquet scan.
+    Redeliveries are identical rows, so the distinct rows are the distinct
+    requests; ``distinct`` plans as a hash aggregate with a map-side partial
+    step, cheaper than keeping the first copy per id with a sort. The route
+    filter is applied first so that it reaches the Parquet scan.
     """
     if routes:
         requests = requests.filter(F.col("route").isin(*routes))
-    return requests.dropDuplicates(["request_id"])
+    return requests.distinct()
 
 
 def read_requests(spark: SparkSession, root: str, *routes: str) -> DataFrame:
@@ -34,8 +36,12 @@ def read_requests(spark: SparkSession, root: str, *routes: str) -> DataFrame:
 
 
 def distinct_by_id(df: DataFrame) -> DataFrame:
-    """Collapse exact copies of rows that share an id (bookings, orders)."""
-    return df.dropDuplicates(["id"])
+    """Collapse exact copies of rows that share an id (bookings, orders).
+
+    Rows with the same id are copies, so the distinct rows of any projection
+    that keeps ``id`` hold each id once.
+    """
+    return df.distinct()
 
 
 def spread(df: DataFrame) -> DataFrame:
