@@ -86,6 +86,20 @@ def _until(r: DataFrame, alias: str, removed: DataFrame | None) -> DataFrame:
     return r.withColumn(f"{alias}_found", F.when(~dead, F.col(f"{alias}_found"))).drop(f"{alias}_removed")
 
 
+def _gone_with(r: DataFrame, alias: str, parent_col: str, removed: DataFrame | None) -> DataFrame:
+    """Treat a row whose parent (``parent_col``) was deleted by an earlier request as missing.
+
+    A deleted restaurant or account takes its dependants with it, so a later
+    request naming one of them finds nothing.
+    """
+    if removed is None:
+        return r
+    gone = removed.select(F.col("id").alias(parent_col), F.col("removed_seq").alias("_parent_removed"))
+    r = r.join(gone, parent_col, "left")
+    dead = F.col("_parent_removed").isNotNull() & (F.col("seq") > F.col("_parent_removed"))
+    return r.withColumn(f"{alias}_found", F.when(~dead, F.col(f"{alias}_found"))).drop("_parent_removed")
+
+
 def removed_rows(outcomes: DataFrame, reqs: DataFrame, key: str = "path_id") -> DataFrame:
     """``(id, removed_seq)`` of the rows deleted by accepted (200) delete requests."""
     return (outcomes.filter(F.col("status_code") == 200).select("request_id")
@@ -324,14 +338,16 @@ def create_menu_items(menus: DataFrame, restaurants: DataFrame, reqs: DataFrame,
     return Mutation(outcomes, {"menus": menus.unionByName(new_rows)})
 
 
-def update_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
+def update_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relational",
+                      removed: dict | None = None) -> Mutation:
     """PUT /menus/:id by admins: 401, 404, 403, 500, 200 (document: 403 before 404).
 
     Fields are set only from non-null, non-empty text; a price text of '0'
     is such a value and sets 0.00.
     """
     document = _check_profile(profile)
-    r = reqs.join(_ids(menus, "path_id"), "path_id", "left")
+    r = reqs.join(_ids(menus, "path_id", F.col("restaurant_id").alias("_rid")), "path_id", "left")
+    r = _gone_with(r, "path_id", "_rid", (removed or {}).get("restaurants"))
     price = parse_price("price")
     invalid = (present("name") & (code_points("name") > 100)) | (present("price") & price.isNull())
     status = F.when(~signed_in(), 401)
@@ -350,10 +366,12 @@ def update_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relatio
     return Mutation(outcomes, {"menus": _patch(menus, folded, ["name", "description", "price"])})
 
 
-def delete_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
+def delete_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relational",
+                      removed: dict | None = None) -> Mutation:
     """DELETE /menus/:id by admins: 401, 404 (or deleted earlier), 403, 200 (document: 403 first)."""
     document = _check_profile(profile)
-    r = reqs.join(_ids(menus, "path_id"), "path_id", "left")
+    r = reqs.join(_ids(menus, "path_id", F.col("restaurant_id").alias("_rid")), "path_id", "left")
+    r = _gone_with(r, "path_id", "_rid", (removed or {}).get("restaurants"))
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & is_admin())
     missing = ~_found("path_id") | _after_first()
     status = F.when(~signed_in(), 401)
@@ -401,14 +419,16 @@ def create_reservations(reservations: DataFrame, restaurants: DataFrame, users:
     return Mutation(outcomes, {"reservations": reservations.unionByName(new_rows)}, {"slot_changes": changes})
 
 
-def cancel_reservations(reservations: DataFrame, reqs: DataFrame) -> Mutation:
+def cancel_reservations(reservations: DataFrame, reqs: DataFrame, removed: dict | None = None) -> Mutation:
     """DELETE /reservations/:id by any signed-in user: 401, 404, 200.
 
     Ownership is not checked. Each cancellation yields a -1 slot change.
     """
     slots = _ids(reservations, "path_id", F.col("restaurant_id").alias("_rid"), F.col("date").alias("_date"),
-                 copies=True)
+                 F.col("user_id").alias("_uid"), copies=True)
     r = reqs.join(slots, "path_id", "left")
+    r = _gone_with(r, "path_id", "_rid", (removed or {}).get("restaurants"))
+    r = _gone_with(r, "path_id", "_uid", (removed or {}).get("app_users"))
     r = _first_seq(r, "path_id", signed_in() & _found("path_id"))
     status = F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404).otherwise(200)
     r = r.withColumn("_status", status)
@@ -443,9 +463,12 @@ def create_orders(food_orders: DataFrame, restaurants: DataFrame, users: DataFra
     return Mutation(outcomes, {"food_orders": food_orders.unionByName(new_rows)})
 
 
-def cancel_orders(food_orders: DataFrame, reqs: DataFrame) -> Mutation:
+def cancel_orders(food_orders: DataFrame, reqs: DataFrame, removed: dict | None = None) -> Mutation:
     """DELETE /orders/:id by the order's own user only: 401, 404, 403, 200."""
-    r = reqs.join(_ids(food_orders, "path_id", F.col("user_id").alias("_owner"), copies=True), "path_id", "left")
+    r = reqs.join(_ids(food_orders, "path_id", F.col("user_id").alias("_owner"),
+                       F.col("restaurant_id").alias("_rid"), copies=True), "path_id", "left")
+    r = _gone_with(r, "path_id", "_rid", (removed or {}).get("restaurants"))
+    r = _gone_with(r, "path_id", "_owner", (removed or {}).get("app_users"))
     owner = eq_exact(F.col("actor_id"), F.col("_owner"))
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & owner)
     status = (F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404)

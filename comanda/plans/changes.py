@@ -43,7 +43,8 @@ LOG_ORDER = ("register_users", "update_users", "create_restaurants", "update_res
 
 # Operators that accept the deletion times of restaurants and accounts.
 ORDER_AWARE = ("update_users", "create_restaurants", "update_restaurants", "create_menu_items",
-               "create_reservations", "create_orders")
+               "update_menu_items", "delete_menu_items", "create_reservations", "create_orders",
+               "cancel_reservations", "cancel_orders")
 
 
 def apply_operator(name: str, tables: dict[str, DataFrame], requests: DataFrame,

@@ -320,3 +320,15 @@ def test_document_rules_leave_dependants_and_skip_actor_lookup(spark):
     order_reqs = _reqs(spark, "POST /orders", ("b", 2, "ghost", "client", {"restaurant_id": "r1"}))
     assert _status(mutations.create_orders(orders, rest, users, order_reqs).outcomes) == {"b": 500}
     assert _status(mutations.create_orders(orders, rest, users, order_reqs, profile="document").outcomes) == {"b": 201}
+
+
+def test_dependants_of_a_deleted_row_are_gone_for_later_requests(spark):
+    removed = {"restaurants": _df(spark, "id string, removed_seq long", [("r1", 5)]),
+               "app_users": _df(spark, "id string, removed_seq long", [("u9", 5)])}
+    res = _df(spark, schemas.RESERVATIONS, [("v1", "u1", "r1", T0, 2, T0, T0), ("v2", "u9", "r2", T0, 2, T0, T0)])
+    reqs = _reqs(spark, "DELETE /reservations/:id", ("a", 4, "u1", "client", {"path_id": "v2"}),
+                 ("b", 6, "u1", "client", {"path_id": "v1"}))
+    assert _status(mutations.cancel_reservations(res, reqs, removed=removed).outcomes) == {"a": 200, "b": 404}
+    menus = _df(spark, schemas.MENUS, [("m1", "Casado", None, Decimal("1.00"), "r1", T0, T0)])
+    mreqs = _reqs(spark, "DELETE /menus/:id", ("c", 7, "adm", "admin", {"path_id": "m1"}))
+    assert _status(mutations.delete_menu_items(menus, mreqs, removed=removed).outcomes) == {"c": 404}
