@@ -1,7 +1,5 @@
 """Classifier accuracy on held-out products, global ranks, and the forecast shape."""
 
-import json
-import glob
 import os
 
 from pyspark.sql import functions as F
