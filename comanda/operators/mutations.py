@@ -100,6 +100,16 @@ def _gone_with(r: DataFrame, alias: str, parent_col: str, removed: DataFrame | N
     return r.withColumn(f"{alias}_found", F.when(~dead, F.col(f"{alias}_found"))).drop("_parent_removed")
 
 
+def _owner_until(r: DataFrame, removed: DataFrame | None) -> DataFrame:
+    """An owner whose account an earlier request deleted no longer owns the row."""
+    if removed is None:
+        return r
+    gone = removed.select(F.col("id").alias("_owner"), F.col("removed_seq").alias("_owner_removed"))
+    r = r.join(gone, "_owner", "left")
+    dead = F.col("_owner_removed").isNotNull() & (F.col("seq") > F.col("_owner_removed"))
+    return r.withColumn("_owner", F.when(~dead, F.col("_owner"))).drop("_owner_removed")
+
+
 def removed_rows(outcomes: DataFrame, reqs: DataFrame, key: str = "path_id") -> DataFrame:
     """``(id, removed_seq)`` of the rows deleted by accepted (200) delete requests."""
     return (outcomes.filter(F.col("status_code") == 200).select("request_id")
@@ -280,6 +290,7 @@ def update_restaurants(restaurants: DataFrame, reqs: DataFrame, removed: dict |
     """PUT /restaurants/:id by the owner or an admin: 401, 404, 403, 500, 200."""
     r = reqs.join(_ids(restaurants, "path_id", F.col("owner_id").alias("_owner")), "path_id", "left")
     r = _until(r, "path_id", (removed or {}).get("restaurants"))
+    r = _owner_until(r, (removed or {}).get("app_users"))
     status = (F.when(~signed_in(), 401).when(~_found("path_id"), 404)
               .when(~_owner_or_admin(), 403)
               .when(present("name") & (code_points("name") > 100), 500).otherwise(200))
@@ -293,9 +304,11 @@ def update_restaurants(restaurants: DataFrame, reqs: DataFrame, removed: dict |
 
 
 def delete_restaurants(restaurants: DataFrame, menus: DataFrame, reservations: DataFrame,
-                       food_orders: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
+                       food_orders: DataFrame, reqs: DataFrame, profile: str = "relational",
+                       removed: dict | None = None) -> Mutation:
     """DELETE /restaurants/:id by the owner or an admin, with its dependants."""
     r = reqs.join(_ids(restaurants, "path_id", F.col("owner_id").alias("_owner")), "path_id", "left")
+    r = _owner_until(r, (removed or {}).get("app_users"))
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & _owner_or_admin())
     status = (F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404)
               .when(~_owner_or_admin(), 403).otherwise(200))

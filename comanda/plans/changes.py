@@ -44,7 +44,7 @@ LOG_ORDER = ("register_users", "update_users", "create_restaurants", "update_res
 # Operators that accept the deletion times of restaurants and accounts.
 ORDER_AWARE = ("update_users", "create_restaurants", "update_restaurants", "create_menu_items",
                "update_menu_items", "delete_menu_items", "create_reservations", "create_orders",
-               "cancel_reservations", "cancel_orders")
+               "cancel_reservations", "cancel_orders", "delete_restaurants")
 
 
 def apply_operator(name: str, tables: dict[str, DataFrame], requests: DataFrame,
@@ -68,8 +68,9 @@ def deletion_times(spark: SparkSession, tables: dict[str, DataFrame], requests:
     would one request at a time.
     """
     removed = {}
-    for name, table in (("delete_restaurants", "restaurants"), ("delete_users", "app_users")):
-        m = apply_operator(name, tables, requests)
+    # Accounts first: a restaurant whose owner was deleted earlier has no owner left.
+    for name, table in (("delete_users", "app_users"), ("delete_restaurants", "restaurants")):
+        m = apply_operator(name, tables, requests, dict(removed))
         reqs = requests.filter(F.col("route") == ROUTES[name][0]).distinct()
         removed[table] = write_and_read(spark, mutations.removed_rows(m.outcomes, reqs), f"{out}/removed/{table}")
     return removed

@@ -332,3 +332,11 @@ def test_dependants_of_a_deleted_row_are_gone_for_later_requests(spark):
     menus = _df(spark, schemas.MENUS, [("m1", "Casado", None, Decimal("1.00"), "r1", T0, T0)])
     mreqs = _reqs(spark, "DELETE /menus/:id", ("c", 7, "adm", "admin", {"path_id": "m1"}))
     assert _status(mutations.delete_menu_items(menus, mreqs, removed=removed).outcomes) == {"c": 404}
+
+
+def test_an_owner_deleted_earlier_no_longer_owns(spark):
+    removed = {"app_users": _df(spark, "id string, removed_seq long", [("u1", 5)])}
+    rest = _restaurants(spark, ("r1", "A", "u1"))
+    reqs = _reqs(spark, "PUT /restaurants/:id", ("a", 4, "u1", "client", {"path_id": "r1", "name": "B"}),
+                 ("b", 6, "u1", "client", {"path_id": "r1", "name": "C"}))
+    assert _status(mutations.update_restaurants(rest, reqs, removed=removed).outcomes) == {"a": 200, "b": 403}
