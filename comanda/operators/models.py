@@ -38,7 +38,7 @@ def category_pipeline() -> Pipeline:
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=N_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.03),
     ])
 
 

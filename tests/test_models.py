@@ -56,3 +56,12 @@ def test_forecast_beats_a_zero_forecast_on_held_out_weeks(spark):
     m = models.forecast_backtest(res, dt.datetime(2026, 6, 1))
     assert m["slots"] > 0
     assert m["mse"] < m["zero_mse"], m
+
+
+def test_classifier_clears_the_bar_on_the_small_tables_too(spark):
+    root = sf_dir("sf0.01")
+    out = run_dir(spark, "classifier-small")
+    products = spark.read.parquet(os.path.join(root, "products.parquet"))
+    train, test = models.split_products(products, f"{out}/split")
+    m = models.held_out_accuracy(models.fit_category_model(train), test, train)
+    assert m["accuracy"] >= 2 * m["majority_share"], m
