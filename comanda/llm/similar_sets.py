@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from comanda.llm.components import components
 from comanda.llm.shingles import mix, shingle_sets
@@ -145,20 +145,31 @@ def describe_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
                   "signatures array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of rows of ``sets`` that are similar enough, decided on their whole texts.
+def _may_link(percent: int) -> Column:
+    """Whether sets a and b can be similar enough, by their sizes and bitmaps.
 
     Two sets differ in at least as many shingles as their parity bitmaps differ
-    in bits, which settles most pairs before any text is fetched.
+    in bits.
     """
-    side = lambda x: sets.select(F.col("row").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                 F.col("bitmap").alias(f"bitmap_{x}"), F.col("doc_id").alias(f"doc_{x}"),
-                                 F.col("text_key").alias(f"key_{x}"))
     apart = sum(F.bit_count(F.col("bitmap_a")[i].bitwiseXOR(F.col("bitmap_b")[i])) for i in range(BITMAP_LONGS))
-    near = (pairs.join(side("a"), "a").join(side("b"), "b")
-            .filter((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-            .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .select("a", "b", "doc_a", "key_a", "doc_b", "key_b"))
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """The pairs (a, b) of rows of ``sets`` that are similar enough, decided on their whole texts.
+
+    Only the texts that the pairs name are fetched. The pairs are written first,
+    so Spark knows their size and doesn't move all texts for a few pairs.
+    """
+    spark = docs.sparkSession
+    pairs = write_and_read(spark, pairs, f"{folder}-pairs")
+    rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(sets, "row")
+    rows = write_and_read(spark, rows.select("row", F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("text_key").alias("key")),
+                          f"{folder}-rows")
+    named = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("key"), "text")
+    texts = write_and_read(spark, named.join(rows, ["id", "key"]).select("row", "text").dropDuplicates(["row"]),
+                           f"{folder}-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,13 +180,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
                 keep.append(100 * common >= percent * (len(merged) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    for x in "ab":
-        own = texts.select(F.col("doc_id").alias(f"doc_{x}"), F.col("key").alias(f"key_{x}"),
-                           F.col("text").alias(f"text_{x}"))
-        near = near.join(own, near[f"doc_{x}"].eqNullSafe(own[f"doc_{x}"]) & (near[f"key_{x}"] == own[f"key_{x}"])
-                         ).drop(f"doc_{x}", f"key_{x}")
-    return near.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long").distinct()
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return write_and_read(spark, both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long"),
+                          f"{folder}-links")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -207,19 +214,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     common = index.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
     shared = write_and_read(spark, index.join(common.drop("n"), "signature"), f"{folder}/shared")
 
+    marks = sets.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "bitmap")
     stars = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = write_and_read(spark, _verified(stars, sets, docs, size, percent), f"{folder}/links")
+    stars = stars.join(marks.toDF("a", "n_a", "bitmap_a"), "a").join(marks.toDF("b", "n_b", "bitmap_b"), "b")
+    links = _verified(stars.filter(_may_link(percent)).select("a", "b"), sets, docs, size, percent, f"{folder}/first")
     member = components(links)
 
     labelled = shared.join(member, "node", "left").select(
         "signature", "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter(
         "x <> y").select("signature")
-    labelled = write_and_read(spark, labelled.join(mixed, "signature", "left_semi"), f"{folder}/labelled")
-    other = labelled.toDF("signature", "b", "other")
-    across = (labelled.withColumnRenamed("node", "a").join(other, "signature").filter("component < other")
-              .select("a", "b").distinct())
-    more = write_and_read(spark, _verified(across, sets, docs, size, percent), f"{folder}/more-links")
+    labelled = write_and_read(spark, labelled.join(mixed, "signature", "left_semi").join(marks, "node"),
+                              f"{folder}/labelled")
+    one, other = (labelled.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "bitmap")))
+                  for x in "ab")
+    across = one.join(other, (one["signature"] == other["signature"]) & F.expr("component_a < component_b")
+                      & _may_link(percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    more = _verified(across, sets, docs, size, percent, f"{folder}/more")
     member = components(links.unionByName(more))
 
     rows = sets.select("row", "doc_id", "text_key", "n_shingles", "mark").join(nodes, "mark", "left")
