@@ -23,7 +23,7 @@ from comanda.session import run_dir
 from comanda.sources.store import write_and_read
 
 #: Lengths over this part of the capacity are large.
-LARGE = 0.4
+LARGE = 0.45
 #: Sizes that large lengths are rounded up to.
 GROUPS = 64
 

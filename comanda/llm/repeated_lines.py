@@ -2,7 +2,7 @@
 
 A line is parsed to a fixed depth: by its number of words, then by its leading
 words, then by the half of it that stays the same. Words with digits are
-variable fields wherever they stand. The words of the other half may vary, so
+variable fields wherever they stand, unless the line is mostly made of them. The words of the other half may vary, so
 "Posted by Ann on Monday in News about food" and the same line with another
 name meet in one template. Short lines must agree as a whole.
 """
@@ -24,7 +24,10 @@ def with_templates(lines: DataFrame) -> DataFrame:
     split once.
     """
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "*"))
-    words = lines.withColumn("line", F.trim(F.coalesce(masked, "line"))).withColumn("words", F.split("line", " "))
+    lines = lines.withColumn("masked", F.split(F.trim(masked), " "))
+    fields = F.size(F.filter("masked", lambda word: word == "*"))
+    words = lines.withColumn("words", F.when(2 * fields <= F.size("masked"), F.col("masked")).otherwise(
+        F.split(F.trim("line"), " "))).drop("masked")
     words = words.withColumn("count", F.size("words")).withColumn("half", F.floor(F.col("count") / 2).cast("int"))
     path = ["count", F.slice("words", 1, LEADING)]
     return words.withColumn("template", F.explode(F.when(F.col("count") < SPLIT_FROM, F.array(F.xxhash64("words"))).otherwise(
