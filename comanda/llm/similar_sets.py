@@ -29,6 +29,8 @@ CELL_BITS = 20
 BLOCK = 4096
 #: Longs in the parity bitmap that rules out most candidates.
 BITMAP_LONGS = 8
+#: Sets over this size fill the bitmap, and keep counts of their shingles by as many groups as it has bits.
+LARGE_SET = 1500
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -121,13 +123,14 @@ def describe_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
         often = np.unpackbits(flags.value).astype(bool)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            sizes, marks, bitmaps, found = [], [], [], []
+            sizes, marks, bitmaps, counts, found = [], [], [], [], []
             for s in shingle_sets(batch.column(2), size):
                 sizes.append(len(s))
                 marks.append(np.array([s.sum(), mix(s ^ np.uint64(len(s))).sum()], np.uint64).tobytes())
-                odd = np.bincount((mix(s) & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64),
-                                  minlength=64 * BITMAP_LONGS) & 1
-                bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                groups = np.bincount((mix(s) & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64),
+                                     minlength=64 * BITMAP_LONGS)
+                bitmaps.append(np.packbits((groups & 1).astype(np.uint8)).view(np.int64))
+                counts.append(groups if len(s) > LARGE_SET else None)
                 found.append(signatures(s, often, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -135,14 +138,15 @@ def describe_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
                 pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BITMAP_LONGS),
                                          pa.array(np.concatenate(bitmaps) if bitmaps else np.zeros(0, np.int64))),
+                pa.array(counts, pa.list_(pa.int64())).cast(pa.list_(pa.int32())),
                 pa.ListArray.from_arrays(pa.array(ends),
                                          pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))],
-                ["row", "doc_id", "text_key", "n_shingles", "mark", "bitmap", "signatures"])
+                ["row", "doc_id", "text_key", "n_shingles", "mark", "bitmap", "counts", "signatures"])
             row += len(sizes)
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         describe, "row long, doc_id long, text_key long, n_shingles long, mark binary, bitmap array<long>, "
-                  "signatures array<long>")
+                  "counts array<int>, signatures array<long>")
 
 
 def _may_link(percent: int) -> Column:
@@ -159,10 +163,17 @@ def _may_link(percent: int) -> Column:
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) of rows of ``sets`` that are similar enough, decided on their whole texts.
 
-    Only the texts that the pairs name are fetched. The pairs are written first,
-    so Spark knows their size and doesn't move all texts for a few pairs.
+    Two sets differ in at least as many shingles as their counts by group differ,
+    which rules out most pairs of large sets. Only the texts that the other pairs
+    name are fetched. The pairs are written first, so Spark knows their size and
+    doesn't move all texts for a few pairs.
     """
     spark = docs.sparkSession
+    large = sets.filter("counts is not null").select("row", "n_shingles", "counts")
+    apart = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    pairs = pairs.join(large.toDF("a", "n_a", "counts_a"), "a", "left").join(large.toDF("b", "n_b", "counts_b"), "b", "left")
+    possible = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = pairs.filter(F.coalesce(possible, F.lit(True))).select("a", "b")
     pairs = write_and_read(spark, pairs, f"{folder}-pairs")
     rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(sets, "row")
     rows = write_and_read(spark, rows.select("row", F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("text_key").alias("key")),
