@@ -66,8 +66,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, work: str, damping: float =
 
     Teleport is uniform over all nodes; every node passes its score equally
     to its neighbours. Iterates until no score changes by more than ``tol``
-    between two rounds (checked every ``CHECK_EVERY`` rounds). Returns
-    ``kind, node_id, score``.
+    between two rounds (checked every ``CHECK_EVERY`` rounds), and fails if that takes more than
+    ``max_iter`` rounds. Returns ``kind, node_id, score``.
     """
     edges = _stored(spark, edges, f"{work}/edges")
     deg_u = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("du"))
@@ -112,6 +112,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, work: str, damping: float =
         delta = du.unionByName(dr).agg(F.max("d")).first()[0]
         if delta is None or delta <= tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta} after {it} rounds")
     return (ranks_r.select(F.lit("restaurant").alias("kind"), F.col("restaurant_id").alias("node_id"),
                            F.col("rr").alias("score"))
             .unionByName(ranks_u.select(F.lit("user").alias("kind"), F.col("user_id").alias("node_id"),

@@ -3,10 +3,8 @@
 * Distinct diners: a mergeable HyperLogLog sketch per restaurant
   (``hll_sketch_agg``); for small groups the sketch keeps its exact list of
   hashed coupons, so counts up to a few hundred are exact.
-* Lead-time quantiles: exact nearest-rank values from the sorted leads of
-  groups of at most ``EXACT_QUANTILE_LIMIT`` rows (they fit any task), else
-  ``percentile_approx``, a Greenwald-Khanna summary whose rank error is at
-  most ``n / accuracy``.
+* Lead-time quantiles: ``percentile_approx``, a Greenwald-Khanna summary whose
+  rank error is at most ``n / accuracy``, for groups of every size.
 * Heavy hitters: Misra-Gries summaries of ``k`` counters built per partition
   on Arrow batches and merged with one aggregate. The estimate plus the sum
   of all decrements is an upper bound at most ``N / (k + 1)`` above the true
@@ -24,7 +22,6 @@ from comanda.sources.tables import distinct_by_id
 
 HLL_LG_K = 14          # 2^14 registers: relative standard error about 0.8%
 QUANTILE_ACCURACY = 10000  # rank error at most n / 10000
-EXACT_QUANTILE_LIMIT = 10000  # groups up to this size get exact quantiles
 HEAVY_HITTER_COUNTERS = 2000  # error bound N / 2001, under 0.05% of occurrences
 
 
@@ -39,23 +36,16 @@ def distinct_diners(reservations: DataFrame) -> DataFrame:
 def lead_time_quantiles(reservations: DataFrame) -> DataFrame:
     """p50, p90, p99 of (slot - booking time) in hours, and the exact count.
 
-    A quantile q is the value at rank ceil(q * n). Small groups are answered
-    exactly; in large groups the approximation's rank error is at most
-    n / 10000, far inside 1% of n.
+    A quantile q is the value at rank ceil(q * n), with a rank error of at most
+    n / 10000. Summaries are merged after a partial step on each partition, so a
+    popular restaurant doesn't gather in one task.
     """
     res = distinct_by_id(reservations.select("id", "restaurant_id", "date", "created_at")) \
         .withColumn("lead", (F.unix_micros("date") - F.unix_micros("created_at")) / F.lit(3.6e9))
-    sizes = res.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("n"))
-    tagged = res.join(sizes, "restaurant_id")
-    exact = (tagged.filter(F.col("n") <= EXACT_QUANTILE_LIMIT).groupBy("restaurant_id", "n")
-             .agg(F.sort_array(F.collect_list("lead")).alias("_v"))
-             .select("restaurant_id", "n", *[F.element_at("_v", F.ceil(F.lit(q) * F.col("n")).cast("int")).alias(name)
-                                             for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))]))
     q = F.percentile_approx("lead", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    approx = (tagged.filter(F.col("n") > EXACT_QUANTILE_LIMIT).groupBy("restaurant_id", "n").agg(q.alias("_q"))
-              .select("restaurant_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                      F.col("_q")[2].alias("p99")))
-    return exact.unionByName(approx)
+    return (res.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+            .select("restaurant_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_q")[2].alias("p99")))
 
 
 def _misra_gries(k: int):

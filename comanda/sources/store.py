@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
@@ -97,8 +98,10 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     """The latest committed version at ``root``, or None if there is none."""
     try:
         row = _commits(spark, root).agg(F.max("version")).first()
-    except Exception:  # no commit yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no commit yet
     return row[0] if row else None
 
 

@@ -49,7 +49,7 @@ def test_lead_time_quantiles_within_one_percent_rank(spark):
 
 def test_large_groups_use_the_bounded_summary(spark):
     from comanda.operators import sketches
-    n = sketches.EXACT_QUANTILE_LIMIT + 5000
+    n = 15000
     # Made-up bookings of one restaurant, lead times 0..n-1 hours.
     df = spark.range(n).select(F.col("id").cast("string").alias("id"), F.lit("r1").alias("restaurant_id"),
                                F.timestamp_seconds(F.col("id") * 3600).alias("date"),
