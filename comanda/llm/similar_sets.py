@@ -206,10 +206,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Rows without words or text have no shingles and are groups of their own. A
     null doc_id is kept and named by no other row. Empty input gives no rows.
 
-    Rows with equal sets share one node. Each signature first links its nodes
-    with the smallest of them; only nodes that are then still in different
-    components are compared with each other, so a large group of copies isn't
-    expanded into all its pairs.
+    Rows with equal sets share one node. Each signature first compares its nodes
+    with the smallest of them, which is then done. Of the others, only nodes that
+    are still in different components are compared with each other, so a large
+    group of copies isn't expanded into all its pairs.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "similar-sets")
@@ -219,14 +219,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     nodes = write_and_read(spark, sets.filter("n_shingles > 0").groupBy("mark").agg(F.min("row").alias("node")),
                            f"{folder}/nodes")
 
-    index = (sets.filter(F.size("signatures") > 0).select("row", "signatures")
-             .join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
+    copies = write_and_read(spark, sets.select("mark", "row").join(nodes, "mark").filter("row <> node").select("row"),
+                            f"{folder}/copies")
+    index = (sets.filter(F.size("signatures") > 0).select("row", "signatures").join(copies, "row", "left_anti")
              .select(F.explode("signatures").alias("signature"), F.col("row").alias("node")))
     common = index.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
-    shared = write_and_read(spark, index.join(common.drop("n"), "signature"), f"{folder}/shared")
+    shared = write_and_read(spark, index.join(common.drop("n"), "signature").filter("node <> first"), f"{folder}/shared")
 
     marks = sets.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "bitmap")
-    stars = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = shared.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     stars = stars.join(marks.toDF("a", "n_a", "bitmap_a"), "a").join(marks.toDF("b", "n_b", "bitmap_b"), "b")
     links = _verified(stars.filter(_may_link(percent)).select("a", "b"), sets, docs, size, percent, f"{folder}/first")
     member = components(links)
