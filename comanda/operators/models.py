@@ -76,9 +76,6 @@ def held_out_accuracy(model: PipelineModel, test: DataFrame, train: DataFrame) -
             "majority_share": float(majority[0] or 0.0), "trained": int(majority[1] or 0)}
 
 
-MIN_CELL_SHARE = 0.001  # a weekday-time cell is a slot when it holds at least this share of bookings
-
-
 def seasonal_forecast(reservations: DataFrame, horizon_days: int = 28, cutoff=None) -> DataFrame:
     """Expected bookings per restaurant slot over the days after the history.
 
@@ -88,8 +85,8 @@ def seasonal_forecast(reservations: DataFrame, horizon_days: int = 28, cutoff=No
     sparse slots from being forecast from a handful of bookings. History is
     every booked slot before ``cutoff`` (default: after the last booked
     slot); the horizon is the ``horizon_days`` days from the cutoff's day on.
-    Slots are the weekday-time cells holding at least ``MIN_CELL_SHARE`` of
-    all bookings; one-off times off the grid get no forecast row.
+    A restaurant's slots are the weekdays and times it was ever booked for,
+    however rarely. Bookings without a restaurant or date have no slot.
     """
     res = distinct_by_id(reservations.select("id", "restaurant_id", "date"))
     if cutoff is not None:
@@ -103,17 +100,12 @@ def seasonal_forecast(reservations: DataFrame, horizon_days: int = 28, cutoff=No
         F.explode(F.sequence(first_day, F.date_add(first_day, horizon_days - 1))).alias("day"),
         F.greatest(F.datediff(first_day, F.to_date("first")) / 7.0, F.lit(1.0)).alias("weeks"), "total") \
         .withColumn("dow", F.dayofweek("day"))
-    # The calendar has at most horizon_days x 1440 (day, minute) cells whatever
-    # the data size; it is handed to every restaurant as one array, so each
-    # restaurant's forecast rows come from an explode, not from a join.
     shares = res.groupBy("dow", "slot_time").agg(F.count(F.lit(1)).alias("n"))
-    cells = (shares.join(F.broadcast(days), "dow").withColumn("share", F.col("n") / F.col("total"))
-             .filter(F.col("share") >= MIN_CELL_SHARE)
-             .select(F.struct("day", "slot_time", "weeks", "share").alias("c")))
-    calendar = cells.agg(F.collect_list("c")).scalar()
     rates = res.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("bookings"))
-    out = rates.select("restaurant_id", "bookings", F.explode(calendar).alias("c")).select(
-        "restaurant_id", "bookings", "c.day", "c.slot_time", "c.weeks", "c.share")
+    slots = res.select("restaurant_id", "dow", "slot_time").distinct()
+    # One row for each day of the horizon, whatever the data size.
+    out = (slots.join(rates, "restaurant_id").join(shares, ["dow", "slot_time"]).join(F.broadcast(days), "dow")
+           .withColumn("share", F.col("n") / F.col("total")))
     slot = F.to_timestamp(F.concat_ws(" ", F.col("day").cast("string"), F.col("slot_time")), "yyyy-MM-dd HH:mm")
     forecast = F.col("bookings") / F.col("weeks") * F.col("share")
     return out.select("restaurant_id", slot.alias("date"), forecast.alias("forecast_bookings"),

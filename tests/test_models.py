@@ -49,6 +49,15 @@ def test_forecast_covers_future_days_only(spark):
     assert f.filter(F.col("forecast_bookings") <= 0).count() == 0
 
 
+def test_a_slot_booked_once_among_thousands_is_forecast(spark):
+    # Made-up bookings: one slot holds 5,000 of them, another restaurant's only one.
+    often = spark.range(5000).selectExpr("cast(id as string) AS id", "'a' AS restaurant_id",
+                                         "timestamp'2025-03-03 20:00:00' AS date")
+    once = spark.sql("SELECT 'x' AS id, 'b' AS restaurant_id, timestamp'2025-03-04 13:07:00' AS date")
+    slots = models.seasonal_forecast(often.unionByName(once)).groupBy("restaurant_id").count().collect()
+    assert {r.restaurant_id: r["count"] for r in slots} == {"a": 4, "b": 4}
+
+
 def test_forecast_beats_a_zero_forecast_on_held_out_weeks(spark):
     import datetime as dt
     root = sf_dir("sf0.1")
