@@ -204,18 +204,20 @@ def update_users(users: DataFrame, reqs: DataFrame, removed: dict | None = None)
     name or email over 255 code points; else 200. Role never changes.
     """
     accounts = _ids(users, "actor_id")
-    holders = (users.filter(F.col("email").isNotNull()).groupBy("email")
+    holders = (users.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("_email_key"))
                .agg(F.count(F.lit(1)).alias("_holders"), F.min("id").alias("_holder")))
     sets_email = present("email")
     too_long = ((present("name") & (code_points("name") > 255))
                 | (sets_email & (code_points("email") > 255)))
     r = _until(reqs.join(accounts, "actor_id", "left"), "actor_id", (removed or {}).get("app_users"))
-    r = r.join(holders, "email", "left")
+    # Most patches set no email; keys of their own keep them from meeting in one task.
+    r = r.withColumn("_email_key", F.when(sets_email, F.col("email")).otherwise(F.col("request_id")))
+    r = r.join(holders, "_email_key", "left")
     held_by_other = sets_email & F.coalesce(
         (F.col("_holders") > 1) | (F.col("_holder") != F.col("actor_id")), F.lit(False))
     base_ok = signed_in() & _found("actor_id") & ~too_long
     r = r.withColumn("_held", held_by_other)
-    r = _first_seq(r, "email", base_ok & sets_email & ~F.col("_held"))
+    r = _first_seq(r, "_email_key", base_ok & sets_email & ~F.col("_held"))
     status = (F.when(~signed_in(), 401).when(~_found("actor_id"), 404)
               .when(too_long | F.col("_held") | (sets_email & _after_first()), 500)
               .otherwise(200))
