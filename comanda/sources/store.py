@@ -109,6 +109,13 @@ def commit_log(spark: SparkSession, root: str, version: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/version={version}")
 
 
+def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The paths of table ``name`` in all committed versions, for tables that each version adds to."""
+    if current_version(spark, root) is None:
+        return []
+    return [r.path for r in _commits(spark, root).filter(F.col("table_name") == name).select("path").distinct().collect()]
+
+
 def current_paths(spark: SparkSession, root: str) -> dict[str, str]:
     """Table name to file path for the current version of the table set."""
     version = current_version(spark, root)
