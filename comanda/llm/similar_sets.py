@@ -232,7 +232,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     links = _verified(stars.filter(_may_link(percent)).select("a", "b"), sets, docs, size, percent, f"{folder}/first")
     member = components(links)
 
-    labelled = shared.join(member, "node", "left").select(
+    # Passages and near copies give many signatures with the same nodes; one of them finds the same pairs.
+    alike = shared.groupBy("signature").agg(F.min("first").alias("first"), F.count("*").alias("n"),
+                                            F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    alike = alike.groupBy("first", "n", "nodes").agg(F.min("signature").alias("signature")).select("signature")
+    labelled = shared.join(alike, "signature", "left_semi").join(member, "node", "left").select(
         "signature", "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter(
         "x <> y").select("signature")
