@@ -31,6 +31,10 @@ BLOCK = 4096
 BITMAP_LONGS = 8
 #: Sets over this size fill the bitmap, and keep counts of their shingles by as many groups as it has bits.
 LARGE_SET = 1500
+#: Counts of shingles are kept up to this one, so that a byte holds them; counts capped alike differ no more than before.
+MOST_COUNTED = 127
+#: Texts are looked up by a table of this many bits (a power of two) before they are moved.
+LOOKUP_BITS = 24
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -130,7 +134,7 @@ def describe_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
                 groups = np.bincount((mix(s) & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64),
                                      minlength=64 * BITMAP_LONGS)
                 bitmaps.append(np.packbits((groups & 1).astype(np.uint8)).view(np.int64))
-                counts.append(groups if len(s) > LARGE_SET else None)
+                counts.append(np.minimum(groups, MOST_COUNTED) if len(s) > LARGE_SET else None)
                 found.append(signatures(s, often, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -138,7 +142,7 @@ def describe_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
                 pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BITMAP_LONGS),
                                          pa.array(np.concatenate(bitmaps) if bitmaps else np.zeros(0, np.int64))),
-                pa.array(counts, pa.list_(pa.int64())).cast(pa.list_(pa.int32())),
+                pa.array(counts, pa.list_(pa.int64())).cast(pa.list_(pa.int8())),
                 pa.ListArray.from_arrays(pa.array(ends),
                                          pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))],
                 ["row", "doc_id", "text_key", "n_shingles", "mark", "bitmap", "counts", "signatures"])
@@ -146,7 +150,7 @@ def describe_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         describe, "row long, doc_id long, text_key long, n_shingles long, mark binary, bitmap array<long>, "
-                  "counts array<int>, signatures array<long>")
+                  "counts array<tinyint>, signatures array<long>")
 
 
 def _may_link(percent: int) -> Column:
@@ -160,6 +164,20 @@ def _may_link(percent: int) -> Column:
             & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
 
+def _possibly_in(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose id and key occur in ``rows``, and few others while these are few.
+
+    Each id and key sets one of ``2**LOOKUP_BITS`` bits. The table has a row for
+    64 of them, so its size is bounded and it is broadcast.
+    """
+    place = F.xxhash64("id", "key")
+    word = F.shiftrightunsigned(place, 64 - LOOKUP_BITS + 6).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    table = rows.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return docs.withColumn("word", word).join(F.broadcast(table), "word").filter(
+        F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) of rows of ``sets`` that are similar enough, decided on their whole texts.
 
@@ -170,7 +188,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
     """
     spark = docs.sparkSession
     large = sets.filter("counts is not null").select("row", "n_shingles", "counts")
-    apart = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    apart = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.abs(x - y).cast("int")), F.lit(0), lambda total, x: total + x)
     pairs = pairs.join(large.toDF("a", "n_a", "counts_a"), "a", "left").join(large.toDF("b", "n_b", "counts_b"), "b", "left")
     possible = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
     pairs = pairs.filter(F.coalesce(possible, F.lit(True))).select("a", "b")
@@ -179,7 +197,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
     rows = write_and_read(spark, rows.select("row", F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("text_key").alias("key")),
                           f"{folder}-rows")
     named = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("key"), "text")
-    texts = write_and_read(spark, named.join(rows, ["id", "key"]).select("row", "text").dropDuplicates(["row"]),
+    texts = write_and_read(spark, _possibly_in(named, rows).join(rows, ["id", "key"]).select("row", "text").dropDuplicates(["row"]),
                            f"{folder}-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
