@@ -5,16 +5,25 @@ words, then by the half of it that stays the same. Words with digits are
 variable fields wherever they stand, unless the line is mostly made of them. The words of the other half may vary, so
 "Posted by Ann on Monday in News about food" and the same line with another
 name meet in one template. Short lines must agree as a whole.
+
+Near copies of a text share all their lines, which says nothing about the
+lines. So texts are put in groups of near copies, and groups are counted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from comanda.llm.components import components
+from comanda.session import run_dir
+from comanda.sources.store import write_and_read
+
 #: Leading words that lines of one template share.
 LEADING = 2
 #: Words from which on half a line is enough to tell its template.
 SPLIT_FROM = 12
+#: Hashes of three words that stand for a text, and the share of them that near copies have in common.
+SKETCH, COPY = 32, 0.75
 
 
 def with_templates(lines: DataFrame) -> DataFrame:
@@ -36,28 +45,54 @@ def with_templates(lines: DataFrame) -> DataFrame:
     ).drop("line", "words", "count", "half")
 
 
+def near_copies(docs: DataFrame) -> DataFrame:
+    """``(node, component)`` for the hash of every text that has near copies; those of a group have one component.
+
+    A text is known by its smallest hashes of three words. Texts that share one
+    of them are compared with the first and the last text that has it, so a
+    hash in very many texts makes two links for each.
+    """
+    spark = docs.sparkSession
+    words = docs.select(F.xxhash64("text").alias("key"), F.split(F.expr(r"replace(text, '\n', ' ')"), " ").alias("words"))
+    hashes = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    sketches = words.filter("words is not null").select(
+        "key", F.array_distinct(F.slice(F.sort_array(hashes), 1, SKETCH)).alias("sketch")).dropDuplicates(["key"])
+    sketches = write_and_read(spark, sketches, f"{run_dir(spark, 'near-copies')}/sketches")
+
+    values = sketches.select("key", F.explode("sketch").alias("value"))
+    ends = values.groupBy("value").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+    pairs = values.join(ends, "value").select("key", F.explode(F.array("low", "high")).alias("other")).filter(
+        "key <> other").distinct()
+    pairs = pairs.join(sketches, "key").join(sketches.select(F.col("key").alias("other"), F.col("sketch").alias("others")), "other")
+    alike = F.size(F.array_intersect("sketch", "others")) >= COPY * F.greatest(F.size("sketch"), F.size("others"))
+    return components(pairs.filter(alike).select(F.col("key").alias("a"), F.col("other").alias("b")))
+
+
 def drop_repeated_lines(docs: DataFrame, documents: int = 10) -> DataFrame:
     """``docs`` without lines whose template occurs in ``documents`` different texts or more.
 
-    A text that consists mostly of such lines, by characters, is a copy of other
-    texts rather than one with added boilerplate, and stays as it is; removing
-    copies is another task. So no text is emptied. Exact copies count as one text,
-    and are all treated alike. Lines of white space count for nothing and stay. A
-    null text stays null, and all other columns are unchanged. Repeated rows
-    stay. Empty input gives no rows.
+    Near copies count as one text;
+    removing copies is another task, so they keep the lines that only they share.
+    Recurring lines go whatever their share of a text, and a text of nothing else
+    becomes empty. Lines of white space count for nothing and stay. A null text
+    stays null, and all other columns are unchanged. Repeated rows stay. Empty
+    input gives no rows.
 
-    Only hashes are shuffled to count templates. Each text counts once for a
-    template before texts are counted, so a line in very many texts is summed
-    where it is read.
+    Only hashes are shuffled to count templates. Each group of near copies counts
+    once for a template before groups are counted, so a line in very many texts is
+    summed where it is read.
     """
     key = [F.xxhash64("text").alias("key"), F.octet_length("text").alias("size")]
     lines = docs.select(*key, F.posexplode(F.split("text", "\n")).alias("place", "line")).filter(F.trim("line") != "")
-    lines = with_templates(lines.withColumn("n", F.length("line")))
-    common = lines.groupBy("template", "key", "size").agg(F.lit(1)).groupBy("template").agg(
-        F.count("*").alias("texts")).filter(F.col("texts") >= documents).select("template")
-    found = lines.join(common, "template", "left_semi").groupBy("key", "size", "place").agg(F.first("n").alias("n"))
-    drop = found.groupBy("key", "size").agg(F.sum("n").alias("dropped"), F.collect_list("place").alias("places"))
+    lines = with_templates(lines)
+    copies = near_copies(docs).withColumnRenamed("node", "key")
+    group = F.coalesce("component", "key").alias("group")
+    common = lines.select("template", "key").distinct().join(copies, "key", "left").select(
+        "template", group).distinct().groupBy("template").agg(F.count("*").alias("texts")).filter(
+        F.col("texts") >= documents).select("template")
+    found = lines.join(common, "template", "left_semi")
+    drop = found.groupBy("key", "size").agg(F.collect_set("place").alias("places"))
     marked = docs.select(F.struct(*docs.columns).alias("document"), "text", *key).join(drop, ["key", "size"], "left")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("places", i)), "\n")
-    text = F.when(2 * F.col("dropped") <= F.length("text"), rest).otherwise(F.col("text"))
+    text = F.when(F.col("places").isNotNull(), rest).otherwise(F.col("text"))
     return marked.select(*(text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))

@@ -73,10 +73,21 @@ def test_repeated_lines_go_but_copies_stay(spark):
     rows += [(50 + i, f"{copy} {i}") for i in range(12)] + [(90, None), (91, ""), (92, line.format("Ann"))]
     got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
     assert {i: got[i] for i in own} == own
-    assert all(got[i] == t for i, t in rows if i >= 50)
+    assert all(got[i] == t for i, t in rows if 50 <= i < 92)
+    assert got[92] == ""
     assert drop_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_repeated_lines_go_whatever_their_share(spark):
+    """Twelve short texts are mostly a shared passage, and so are twelve near copies of another text."""
+    shared = "\n".join(f"{a} {b} all rights are reserved" for a in ("here", "there") for b in ("now", "then", "always"))
+    copied = "\n".join(" ".join(words(700 + j, 9)) for j in range(4))
+    rows = [(i, f"{shared}\n{' '.join(words(i, 20))}") for i in range(12)]
+    rows += [(50 + i, f"{shared}\n{copied} {i}") for i in range(12)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {i: t.removeprefix(f"{shared}\n") for i, t in rows}
+
+
 def test_main_text_follows_the_host(spark):
     """Made-up pages of one template; on one of them a notice without a telling class is longer than the article."""
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='box12'>{}</div>"
