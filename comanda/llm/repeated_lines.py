@@ -20,7 +20,7 @@ from comanda.sources.store import write_and_read
 
 #: Leading words that lines of one template share.
 LEADING = 2
-#: Words from which on half a line is enough to tell its template.
+#: Words from which on half a line is enough to tell its template, and the same line in two places is no chance.
 SPLIT_FROM = 12
 #: Hashes of three words that stand for a text, and the share of them that near copies have in common.
 SKETCH, COPY = 32, 0.75
@@ -29,6 +29,7 @@ SKETCH, COPY = 32, 0.75
 def with_templates(lines: DataFrame) -> DataFrame:
     """``lines`` with a row for each template of its column line: one for a short line, else one for each half.
 
+    Long lines have one more row, with exact set, for the line as it is.
     Templates are hashes. The words are a column of their own so that a line is
     split once.
     """
@@ -39,10 +40,13 @@ def with_templates(lines: DataFrame) -> DataFrame:
         F.split(F.trim("line"), " "))).drop("masked")
     words = words.withColumn("count", F.size("words")).withColumn("half", F.floor(F.col("count") / 2).cast("int"))
     path = ["count", F.slice("words", 1, LEADING)]
-    return words.withColumn("template", F.explode(F.when(F.col("count") < SPLIT_FROM, F.array(F.xxhash64("words"))).otherwise(
-        F.array(F.xxhash64(*path, F.lit(1), F.slice("words", F.lit(1), F.col("half"))),
-                F.xxhash64(*path, F.lit(2), F.slice("words", F.col("half") + 1, F.col("count"))))))
-    ).drop("line", "words", "count", "half")
+    template = lambda value, exact=False: F.struct(value.alias("template"), F.lit(exact).alias("exact"))
+    return words.withColumn("found", F.explode(F.when(
+        F.col("count") < SPLIT_FROM, F.array(template(F.xxhash64("words")))).otherwise(F.array(
+            template(F.xxhash64(*path, F.lit(1), F.slice("words", F.lit(1), F.col("half")))),
+            template(F.xxhash64(*path, F.lit(2), F.slice("words", F.col("half") + 1, F.col("count")))),
+            template(F.xxhash64(F.trim("line")), True))))
+    ).select("*", "found.*").drop("found", "line", "words", "count", "half")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -68,10 +72,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return components(pairs.filter(alike).select(F.col("key").alias("a"), F.col("other").alias("b")))
 
 
-def drop_repeated_lines(docs: DataFrame, documents: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, documents: int = 10, long_documents: int = 2) -> DataFrame:
     """``docs`` without lines whose template occurs in ``documents`` different texts or more.
 
-    Near copies count as one text;
+    A line of SPLIT_FROM words or more also goes when it occurs, letter for
+    letter, in ``long_documents`` different texts. Near copies count as one text;
     removing copies is another task, so they keep the lines that only they share.
     Recurring lines go whatever their share of a text, and a text of nothing else
     becomes empty. Lines of white space count for nothing and stay. A null text
@@ -87,10 +92,10 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10) -> DataFrame:
     lines = with_templates(lines)
     copies = near_copies(docs).withColumnRenamed("node", "key")
     group = F.coalesce("component", "key").alias("group")
-    common = lines.select("template", "key").distinct().join(copies, "key", "left").select(
-        "template", group).distinct().groupBy("template").agg(F.count("*").alias("texts")).filter(
-        F.col("texts") >= documents).select("template")
-    found = lines.join(common, "template", "left_semi")
+    common = lines.select("template", "exact", "key").distinct().join(copies, "key", "left").select(
+        "template", "exact", group).distinct().groupBy("template", "exact").agg(F.count("*").alias("texts")).filter(
+        F.col("texts") >= F.when(F.col("exact"), long_documents).otherwise(documents)).select("template", "exact")
+    found = lines.join(common, ["template", "exact"], "left_semi")
     drop = found.groupBy("key", "size").agg(F.collect_set("place").alias("places"))
     marked = docs.select(F.struct(*docs.columns).alias("document"), "text", *key).join(drop, ["key", "size"], "left")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("places", i)), "\n")

@@ -88,6 +88,15 @@ def test_repeated_lines_go_whatever_their_share(spark):
     assert got == {i: t.removeprefix(f"{shared}\n") for i, t in rows}
 
 
+def test_long_lines_go_from_two_different_texts_on(spark):
+    passage, short = " ".join(words(900, 60)), "a short line"
+    rows = [(i, f"{' '.join(words(i, 50))}\n{passage}\n{short}") for i in range(2)]
+    copy = "\n".join(" ".join(words(800 + j, 40)) for j in range(3))
+    rows += [(10, copy), (11, f"{copy} edited")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {i: t.replace(f"{passage}\n", "") for i, t in rows}
+
+
 def test_main_text_follows_the_host(spark):
     """Made-up pages of one template; on one of them a notice without a telling class is longer than the article."""
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='box12'>{}</div>"
