@@ -1,7 +1,7 @@
 """Main text of web pages, found where the pages of a host agree that it is.
 
 Each page scores its containers by the text in their paragraphs and votes for
-the path of the best one. Paths are made of tags and classes without numbers,
+the path of the best one, or of the parent that holds the rest of the article. Paths are made of tags and classes without numbers,
 so pages made from one template vote alike. Spark counts the votes per host,
 and every page is read again at the path that won, which corrects pages that
 would have picked a long comment or a notice by themselves.
@@ -22,7 +22,8 @@ from comanda.llm.tokens import balanced, output_schema
 #: Comments, elements whose content isn't text, tags, and declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s[^>]*)?/>"
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|object)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>"""
     r"|<[!?/][^>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -38,10 +39,18 @@ ASIDE_WORDS = frozenset(
     "navigation navbar menu breadcrumb breadcrumbs sidebar side aside header masthead footer foot comment comments "
     "disqus respond reply replies related recommended share sharing social subscribe newsletter signup login search "
     "widget pagination pager".split())
+#: First words of names that tell how an element looks or what it lacks, as has-sidebar and no-comments.
+MODIFIERS = frozenset("has have no not non without with hide hidden show is".split())
+#: Words that tell of readers' texts, which can be longer than the main text.
+READERS = frozenset("comment comments disqus respond reply replies".split())
 #: Elements that start and end a block of text.
 BLOCKS = CONTAINERS | ASIDES | frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre table tr th thead tbody tfoot caption figcaption hr address "
     "fieldset legend summary option".split())
+#: Elements whose end may be left out: each ends the open ones named here, but none outside its own list or table.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+        "tr": ("tr", "td", "th")}
+LISTS = frozenset("ul ol dl menu table".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -49,6 +58,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 class Container(NamedTuple):
     """An element that holds blocks; parent is its place in the list of containers."""
 
+    tag: str
     path: str
     parent: int
     aside: bool
@@ -56,10 +66,11 @@ class Container(NamedTuple):
 
 def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
     """The containers of a page, and its blocks: (container, text, characters of it in links)."""
-    containers = [Container("", -1, False)]
+    containers = [Container("", "", -1, False)]
     blocks: list[tuple[int, str, int]] = []
     stack: list[tuple[str, int]] = [("", 0)]  # open elements that are or hold blocks, with their container
     pending: list[str] = []
+    doubtful: set[int] = set()  # containers that are aside unless they hold most of the text
     link = linked = at = 0
 
     def flush() -> None:
@@ -84,20 +95,66 @@ def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
             flush()
             if stack[-1][0] == "p" and not m[2]:
                 stack.pop()  # a new block ends an open paragraph
-            if m[2]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            if m[2] or tag in ENDS:
+                depth = _open(stack, (tag,) if m[2] else ENDS[tag], tag in ENDS)
                 if depth:
                     del stack[depth:]
-            elif tag in CONTAINERS or tag in ASIDES or tag not in VOID and NAMES.search(m[4]):
+            if m[2] or tag in VOID:
+                continue
+            if tag in CONTAINERS or tag in ASIDES or NAMES.search(m[4]):
                 parent = stack[-1][1]
-                words = re.split(r"[^a-z]+", " ".join(x for n in NAMES.findall(m[4]) for x in n).lower())
-                aside = containers[parent].aside or tag in ASIDES or (
-                    tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words))
-                containers.append(Container(f"{containers[parent].path}/{tag}{_classes(m[4])}", parent, aside))
+                named = 0 if tag in ("html", "body") else _named_aside(m[4])
+                aside = containers[parent].aside or tag in ASIDES or named == 2
+                if named == 1 and not aside:
+                    doubtful.add(len(containers))
+                containers.append(Container(tag, f"{containers[parent].path}/{tag}{_classes(m[4])}", parent, aside))
                 stack.append((tag, len(containers) - 1))
+            else:
+                stack.append((tag, stack[-1][1]))  # so that its end doesn't close an outer element
     pending.append(page[at:])
     flush()
-    return containers, blocks
+    return _without_doubt(containers, blocks, doubtful) if doubtful else containers, blocks
+
+
+def _open(stack: list[tuple[str, int]], tags: tuple[str, ...], inside: bool) -> int:
+    """The place of the open element that a tag ends, or 0; with ``inside``, only within the innermost list or table."""
+    found = 0
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i][0] in tags:
+            found = i
+            if len(tags) == 1:
+                break
+        elif inside and stack[i][0] in LISTS:
+            break
+    return found
+
+
+def _named_aside(attributes: str) -> int:
+    """Whether the classes, ids and roles of an element say that it isn't main text: 2 yes, 1 perhaps, 0 no.
+
+    A whole name says so, and part of a name perhaps, as in sidebar-left and layout-sidebar.
+    """
+    sure = 0
+    for name in " ".join(x for n in NAMES.findall(attributes) for x in n).lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if words and words[0] not in MODIFIERS and not ASIDE_WORDS.isdisjoint(words):
+            sure = max(sure, 2 if len(words) == 1 or not READERS.isdisjoint(words) else 1)
+    return sure
+
+
+def _without_doubt(containers: list[Container], blocks: list[tuple[int, str, int]], doubtful: set[int]) -> list[Container]:
+    """The containers with doubtful ones aside, unless they hold most of the text of the page."""
+    below = [0] * len(containers)
+    for container, text, _ in blocks:
+        if not containers[container].aside:
+            below[container] += len(text)
+    for i in range(len(containers) - 1, 0, -1):
+        below[containers[i].parent] += below[i]
+    settled: list[Container] = []
+    for i, c in enumerate(containers):
+        aside = c.aside or c.parent >= 0 and settled[c.parent].aside or i in doubtful and 2 * below[i] <= below[0]
+        settled.append(c._replace(aside=aside))
+    return settled
 
 
 def _classes(attributes: str) -> str:
@@ -108,18 +165,47 @@ def _classes(attributes: str) -> str:
 
 
 def best_path(page: str) -> str | None:
-    """The path of the container with the most text in its own blocks; its parent gets half of that."""
+    """The path of the main text: from the container with the most text of its own up to the one that holds all of it.
+
+    Paragraphs, headings and lists belong to the container around them, whatever
+    their classes. A parent is taken while it adds text that is neither aside nor
+    links. The page as a whole, or what is around an article, is taken only if it
+    has text of its own, as a title above the article, since other boxes of a page
+    are no part of its main text.
+    """
     containers, blocks = parse(page)
-    scores: dict[str, float] = {}
+    places: list[int] = []  # the container that the text of each element belongs to
+    for i, c in enumerate(containers):
+        places.append(i if c.parent < 0 or c.tag in CONTAINERS else places[c.parent])
+    own, below, scores = [0] * len(containers), [0] * len(containers), {}
     for container, text, linked in blocks:
         if not containers[container].aside:
-            score, at = len(text) - 2.0 * linked, container
-            for _ in range(2):
-                if at >= 0:
-                    path = containers[at].path
-                    scores[path] = scores.get(path, 0) + score
-                    score, at = score / 2, containers[at].parent
-    return max(scores, key=lambda p: (scores[p], p)) if scores else None
+            path = containers[places[container]].path
+            scores[path] = scores.get(path, 0) + len(text) - 2 * linked
+            own[places[container]] += max(0, len(text) - 2 * linked)
+    if not scores:
+        return None
+    own_at: dict[str, int] = {}
+    below_at: dict[str, int] = {}
+    first: dict[str, int] = {}
+    for i in range(len(containers) - 1, -1, -1):
+        c = containers[i]
+        below[i] += own[i]
+        if c.parent >= 0:
+            below[c.parent] += below[i]
+        own_at[c.path] = own_at.get(c.path, 0) + own[i]
+        below_at[c.path] = below_at.get(c.path, 0) + below[i]
+        first[c.path] = i
+    best = max(scores, key=lambda p: (scores[p], p))
+    at = first[best]
+    while containers[at].tag != "main" and containers[at].parent >= 0:
+        inner, at = containers[at].tag, places[containers[at].parent]
+        path, tag = containers[at].path, containers[at].tag
+        if tag != "main" and (inner == "article" or tag in ("", "html", "body")) and not own_at[path]:
+            break
+        if below_at[path] > below_at[best]:
+            best = path
+    return best
 
 
 def text_at(page: str, paths: list[str]) -> str:

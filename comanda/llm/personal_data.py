@@ -122,17 +122,22 @@ def find_personal_data(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     candidates = F.when(F.col("text").rlike("[0-9]"), matches(IDENTIFIER))
     before = lambda start: F.lower(F.regexp_extract(
-        F.substring(F.col("text"), F.greatest(F.lit(1), start - 79), F.least(start, F.lit(80))), r"(\S+\s+\S+)\s+$", 1))
+        F.substring(F.col("text"), F.greatest(F.lit(1), start - 79), F.least(start, F.lit(80))), r"(\S+\s+\S+)\s+\S*$", 1))
+    word = lambda start, stop, value, kind: F.struct(
+        start.alias("start"), stop.alias("stop"), F.xxhash64(value).alias("value"), before(start).alias("context"),
+        kind.cast("string").alias("kind"))
+    # Of forms that overlap, as a card in a phone number, the first is the seed.
+    seeds = F.filter("base", lambda b, i: (i == 0) | (F.get("base", i - 1)["stop"] <= b["start"]))
+    unknown = F.filter(F.coalesce(candidates, F.expr(f"cast(array() as array<{SPAN}>)")), lambda m: ~F.exists(
+        "base", lambda b: (b["start"] < m["stop"]) & (b["stop"] > m["start"])))
     table = docs.select(F.struct(*kept).alias("document"), text.alias("text")).select(
-        "document", known_forms().alias("base"),
-        F.transform(candidates, lambda m: F.struct(m["start"].alias("start"), m["stop"].alias("stop"),
-                                                   F.xxhash64(m["value"]).alias("value"),
-                                                   before(m["start"]).alias("context"))).alias("words"))
+        "document", "text", known_forms().alias("base")).select("document", "base", F.concat(
+            F.transform(seeds, lambda b: word(b["start"], b["stop"], F.substring(
+                F.col("text"), b["start"] + 1, b["stop"] - b["start"]), b["kind"])),
+            F.transform(unknown, lambda m: word(m["start"], m["stop"], m["value"], F.lit(None)))).alias("words"))
     table = write_and_read(spark, table.withColumn("row", F.monotonically_increasing_id()), f"{folder}/found")
 
-    words = table.select("row", "base", F.explode("words").alias("word")).select("row", "word.*", F.get(F.filter(
-        "base", lambda b: (b["start"] < F.col("word.stop")) & (b["stop"] > F.col("word.start"))), 0)["kind"].alias("kind"))
-    words = words.filter("context <> ''")
+    words = table.select("row", F.explode("words").alias("word")).select("row", "word.*").filter("context <> ''")
     learnt = _learnt(words, folder)
     more = words.filter("kind is null").drop("kind").join(learnt, "context").withColumn(
         "order", F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind")).cast("int") - 1)

@@ -65,6 +65,15 @@ def test_contexts_reveal_identifiers(spark):
     assert mask_personal_data(frame(spark, [])).count() == 0
 
 
+def test_every_known_form_teaches_its_context(spark):
+    """Made-up phone numbers with spaces and addresses without digits, and codes after the same words."""
+    rows = [(i, f"please call back +1 (176) 555-01{i:02} soon") for i in range(10)]
+    rows += [(20 + i, f"we wrote to {'abcdefghij'[i]}nn@mail.example.org") for i in range(10)]
+    rows += [(50, "please call back X99-12345 soon"), (51, "we wrote to QX77-1203")]
+    masked = {r.doc_id: r.text for r in mask_personal_data(frame(spark, rows)).collect()}
+    assert (masked[50], masked[51]) == ("please call back [PHONE] soon", "we wrote to [EMAIL]")
+
+
 def test_repeated_lines_go_but_copies_stay(spark):
     line = "Posted by {} on Monday in News about food and wine for everyone here"
     own = {i: "\n".join(" ".join(words(100 * i + j, 30)) for j in range(3)) for i in range(12)}
