@@ -3,7 +3,7 @@
 Identifiers of a known form are seeds. The two words before a seed are a
 lexical pattern; patterns and the words they introduce form a graph. Scores
 pass between them: a pattern is as good as the words it introduces, and a word
-as good as its patterns. Patterns that end with high confidence and several
+as good as its other patterns that are reliable. Patterns that end with high confidence and several
 different seeds reveal identifiers whose form alone doesn't give them away.
 """
 
@@ -95,10 +95,14 @@ def _learnt(words: DataFrame, folder: str) -> DataFrame:
     graph = graph.withColumnRenamed("kind", "seed").join(seeds, "context")
     scored = graph.withColumn("score", F.col("seed").isNotNull().cast("double"))
     for i in range(ROUNDS):
-        patterns = scored.groupBy("context").agg(F.avg("score").alias("confidence"))
-        value = scored.join(patterns, "context").groupBy("value").agg(F.max("confidence").alias("found"))
-        scored = write_and_read(words.sparkSession, graph.join(value, "value").withColumn(
-            "score", F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.col("found"))).drop("found"),
+        # Only reliable patterns vouch for a word, and none for itself, or doubtful ones would raise each other.
+        patterns = scored.groupBy("context").agg(F.avg("score").alias("confidence")).filter(F.col("confidence") >= CONFIDENCE)
+        rated = graph.join(patterns, "context", "left")
+        value = rated.groupBy("value").agg(F.sum("confidence").alias("total"), F.count("confidence").alias("n"))
+        others = F.col("n") - F.col("confidence").isNotNull().cast("int")
+        found = F.when(others > 0, (F.col("total") - F.coalesce("confidence", F.lit(0.0))) / others).otherwise(0.0)
+        scored = write_and_read(words.sparkSession, rated.join(value, "value").withColumn(
+            "score", F.when(F.col("seed").isNotNull(), 1.0).otherwise(found)).drop("confidence", "total", "n"),
             f"{folder}/round-{i}")
     return scored.groupBy("context").agg(F.avg("score").alias("confidence"), F.first("kind").alias("kind")).filter(
         F.col("confidence") >= CONFIDENCE).select("context", "kind")

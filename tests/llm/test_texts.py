@@ -74,6 +74,13 @@ def test_every_known_form_teaches_its_context(spark):
     assert (masked[50], masked[51]) == ("please call back [PHONE] soon", "we wrote to [EMAIL]")
 
 
+def test_doubtful_contexts_reveal_nothing(spark):
+    """Made-up addresses are a third of what follows two contexts; the rest are versions that both introduce."""
+    rows = [(100 * j + i, f"{context} user{i}{j}@mail.example.org") for j, context in enumerate(("it came with", "we sent with")) for i in range(10)]
+    rows += [(1000 + 100 * j + i, f"{context} v1.20.{i}") for j, context in enumerate(("it came with", "we sent with")) for i in range(20)]
+    assert all(r.base == r.spans for r in find_personal_data(frame(spark, rows)).collect())
+
+
 def test_repeated_lines_go_but_copies_stay(spark):
     line = "Posted by {} on Monday in News about food and wine for everyone here"
     own = {i: "\n".join(" ".join(words(100 * i + j, 30)) for j in range(3)) for i in range(12)}
