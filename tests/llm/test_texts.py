@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from comanda.llm.html_text import main_text
+from comanda.llm.html_text import best_path, main_text, text_at
 from comanda.llm.personal_data import find_personal_data, mask_personal_data
 from comanda.llm.quality import RULES, ablations, mask, measure, quality_ledger, reject_low_quality
 from comanda.llm.repeated_lines import drop_repeated_lines
@@ -128,6 +128,16 @@ def test_main_text_follows_the_host(spark):
     assert main_text(frame(spark, [], "page_id long, url string, html string")).count() == 0
 
 
+def test_main_text_has_all_parts_of_an_article():
+    """Made-up pages with classes on paragraphs, sections in an article, and parts of different classes."""
+    body = "body text " * 9
+    for page in (f"<div class=post><h1>Head</h1><p class=lead>Lead<p class=text>{body}<ul><li>Item</ul></div>",
+                 f"<article><h1>Head</h1><p>Lead</p><section>{body}</section><section class=end>Item</section></article>",
+                 f"<div class=post><div class=top><h1>Head</h1>Lead</div><div class=text>{body}</div><div class=end>Item</div></div>"):
+        page = f"<body><div class=box>Notice</div>{page}<footer>F</footer></body>"
+        assert text_at(page, []).split("\n") == ["Head", "Lead", body.strip(), "Item"], best_path(page)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
