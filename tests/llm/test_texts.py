@@ -138,6 +138,12 @@ def test_main_text_has_all_parts_of_an_article():
         assert text_at(page, []).split("\n") == ["Head", "Lead", body.strip(), "Item"], best_path(page)
 
 
+def test_names_of_a_wrapper_do_not_hide_the_text():
+    for name in ("content has-sidebar", "post no-comments", "layout-sidebar-left"):
+        page = f"<div class='{name}'><p>{'body text ' * 9}</p><div class=sidebar-box>Side</div><ol class=comment-list><li>{'reply ' * 99}</ol></div>"
+        assert text_at(page, []) == ("body text " * 9).strip(), name
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
