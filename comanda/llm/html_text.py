@@ -22,7 +22,8 @@ from comanda.llm.tokens import balanced, output_schema
 #: Comments, elements whose content isn't text, tags, and declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s[^>]*)?/>"
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|object)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>"""
     r"|<[!?/][^>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -46,6 +47,10 @@ READERS = frozenset("comment comments disqus respond reply replies".split())
 BLOCKS = CONTAINERS | ASIDES | frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre table tr th thead tbody tfoot caption figcaption hr address "
     "fieldset legend summary option".split())
+#: Elements whose end may be left out: each ends the open ones named here, but none outside its own list or table.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+        "tr": ("tr", "td", "th")}
+LISTS = frozenset("ul ol dl menu table".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -90,11 +95,13 @@ def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
             flush()
             if stack[-1][0] == "p" and not m[2]:
                 stack.pop()  # a new block ends an open paragraph
-            if m[2]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            if m[2] or tag in ENDS:
+                depth = _open(stack, (tag,) if m[2] else ENDS[tag], tag in ENDS)
                 if depth:
                     del stack[depth:]
-            elif tag in CONTAINERS or tag in ASIDES or tag not in VOID and NAMES.search(m[4]):
+            if m[2] or tag in VOID:
+                continue
+            if tag in CONTAINERS or tag in ASIDES or NAMES.search(m[4]):
                 parent = stack[-1][1]
                 named = 0 if tag in ("html", "body") else _named_aside(m[4])
                 aside = containers[parent].aside or tag in ASIDES or named == 2
@@ -102,11 +109,26 @@ def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
                     doubtful.add(len(containers))
                 containers.append(Container(tag, f"{containers[parent].path}/{tag}{_classes(m[4])}", parent, aside))
                 stack.append((tag, len(containers) - 1))
+            else:
+                stack.append((tag, stack[-1][1]))  # so that its end doesn't close an outer element
     pending.append(page[at:])
     flush()
     return _without_doubt(containers, blocks, doubtful) if doubtful else containers, blocks
 
 
+def _open(stack: list[tuple[str, int]], tags: tuple[str, ...], inside: bool) -> int:
+    """The place of the open element that a tag ends, or 0; with ``inside``, only within the innermost list or table."""
+    found = 0
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i][0] in tags:
+            found = i
+            if len(tags) == 1:
+                break
+        elif inside and stack[i][0] in LISTS:
+            break
+    return found
+
+
 def _named_aside(attributes: str) -> int:
     """Whether the classes, ids and roles of an element say that it isn't main text: 2 yes, 1 perhaps, 0 no.
 

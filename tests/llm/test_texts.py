@@ -144,6 +144,13 @@ def test_names_of_a_wrapper_do_not_hide_the_text():
         assert text_at(page, []) == ("body text " * 9).strip(), name
 
 
+def test_tags_match_their_own_kind():
+    """Made-up pages with elements of their own names, and with lists in the comments of readers."""
+    assert text_at("<p>One</p><svg-icon name=x></svg-icon><template-card>Two</template-card><svg width=1 /><p>Three</p>", []) == "One\nTwo\nThree"
+    page = "<div><p>Body</p><ol class=comments><li>Reply<ol><li>Nested</li></ol></li><li>Later reply</li></ol><p>End</p></div>"
+    assert text_at(page, []) == "Body\nEnd"
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
