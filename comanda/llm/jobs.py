@@ -15,6 +15,7 @@ from comanda.llm.repeated_lines import drop_repeated_lines
 from comanda.llm.similar_sets import similar_documents
 from comanda.llm.similar_vectors import similar_vectors
 from comanda.llm.tokens import count_tokens, decode_ids, encode_texts
+from comanda.llm.toxicity import fit_toxicity, score_toxicity
 from comanda.session import prepare, table_path
 
 #: Tokens that a model reads at once, for the report of documents over the limit.
@@ -98,3 +99,12 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that many documents share."""
     return drop_repeated_lines(_read(spark, root, "documents", "*"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic. A fifth of them is held out from the fit, to judge the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _read(spark, root, "documents", "doc_id", "text").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    labels = _read(spark, root, "labels", "doc_id", "toxic").filter(~held_out)
+    scored = score_toxicity(docs, fit_toxicity(docs.filter("not held_out"), labels))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
