@@ -52,8 +52,11 @@ def _filled(c: str, document: bool) -> Column:
 
 @dataclass
 class Mutation:
+    """Outcomes, the next version of each changed table, and the rows of those that only grew."""
+
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    added: dict[str, DataFrame] = field(default_factory=dict)
     extras: dict[str, DataFrame] = field(default_factory=dict)
 
 
@@ -72,42 +75,37 @@ def _found(alias: str) -> Column:
     return F.col(f"{alias}_found").isNotNull()
 
 
-def _until(r: DataFrame, alias: str, removed: DataFrame | None) -> DataFrame:
-    """Treat a row deleted by an earlier request (``removed(id, removed_seq)``) as missing.
+def _until(r: DataFrame, alias: str, lives: DataFrame | None) -> DataFrame:
+    """Treat a row as missing before an earlier request created it and after one deleted it.
 
-    Used when several operators are applied to one log: a request after the
-    deletion of the row it names finds nothing, as it would one at a time.
+    ``lives`` (id, removed_seq and, if rows were created, created_seq) comes from the other
+    requests of one log: each request then finds what it would find if they came one at a time.
     """
-    if removed is None:
-        return r
-    gone = removed.select(F.col("id").alias(alias), F.col("removed_seq").alias(f"{alias}_removed"))
-    r = r.join(gone, alias, "left")
-    dead = F.col(f"{alias}_removed").isNotNull() & (F.col("seq") > F.col(f"{alias}_removed"))
-    return r.withColumn(f"{alias}_found", F.when(~dead, F.col(f"{alias}_found"))).drop(f"{alias}_removed")
+    return _outlived(r, alias, lives, lambda c: F.when(c, F.col(f"{alias}_found")), f"{alias}_found")
 
 
-def _gone_with(r: DataFrame, alias: str, parent_col: str, removed: DataFrame | None) -> DataFrame:
+def _gone_with(r: DataFrame, alias: str, parent_col: str, lives: DataFrame | None) -> DataFrame:
     """Treat a row whose parent (``parent_col``) was deleted by an earlier request as missing.
 
     A deleted restaurant or account takes its dependants with it, so a later
     request naming one of them finds nothing.
     """
-    if removed is None:
-        return r
-    gone = removed.select(F.col("id").alias(parent_col), F.col("removed_seq").alias("_parent_removed"))
-    r = r.join(gone, parent_col, "left")
-    dead = F.col("_parent_removed").isNotNull() & (F.col("seq") > F.col("_parent_removed"))
-    return r.withColumn(f"{alias}_found", F.when(~dead, F.col(f"{alias}_found"))).drop("_parent_removed")
+    return _outlived(r, parent_col, lives, lambda c: F.when(c, F.col(f"{alias}_found")), f"{alias}_found")
 
 
-def _owner_until(r: DataFrame, removed: DataFrame | None) -> DataFrame:
+def _owner_until(r: DataFrame, lives: DataFrame | None) -> DataFrame:
     """An owner whose account an earlier request deleted no longer owns the row."""
-    if removed is None:
+    return _outlived(r, "_owner", lives, lambda c: F.when(c, F.col("_owner")), "_owner")
+
+
+def _outlived(r: DataFrame, key: str, lives: DataFrame | None, keep, column: str) -> DataFrame:
+    """``r`` with ``column`` emptied where the row that ``key`` names doesn't exist at the time of the request."""
+    if lives is None:
         return r
-    gone = removed.select(F.col("id").alias("_owner"), F.col("removed_seq").alias("_owner_removed"))
-    r = r.join(gone, "_owner", "left")
-    dead = F.col("_owner_removed").isNotNull() & (F.col("seq") > F.col("_owner_removed"))
-    return r.withColumn("_owner", F.when(~dead, F.col("_owner"))).drop("_owner_removed")
+    created = F.col("created_seq") if "created_seq" in lives.columns else F.lit(None).cast("bigint")
+    span = lives.select(F.col("id").alias(key), created.alias("_from"), F.col("removed_seq").alias("_to"))
+    alive = F.coalesce(F.col("seq") > F.col("_from"), F.lit(True)) & F.coalesce(F.col("seq") < F.col("_to"), F.lit(True))
+    return r.join(span, key, "left").withColumn(column, keep(alive)).drop("_from", "_to")
 
 
 def removed_rows(outcomes: DataFrame, reqs: DataFrame, key: str = "path_id") -> DataFrame:
@@ -170,6 +168,33 @@ def _deletions(ids: DataFrame, ts_col: str = "request_ts") -> DataFrame:
 
 # --------------------------------------------------------------------------- accounts
 
+def valid_account(document: bool = False) -> Column:
+    """Whether a registration request describes an account that may be stored."""
+    return F.coalesce(_filled("name", document) & _filled("email", document) & _filled("password", document)
+                      & (code_points("name") <= 255) & (code_points("email") <= 255)
+                      & F.col("role").isin("client", "admin"), F.lit(False))
+
+
+def new_account_id() -> Column:
+    return uuid_from(F.lit("app_users"), "request_id")
+
+
+def new_accounts(accepted: DataFrame) -> DataFrame:
+    """The accounts that accepted registration requests create."""
+    return accepted.select(new_account_id().alias("id"), "name", "email", "password", "role",
+                           F.col("request_ts").alias("created_at"), F.col("request_ts").alias("updated_at"))
+
+
+def overlong_account_patch() -> Column:
+    return (present("name") & (code_points("name") > 255)) | (present("email") & (code_points("email") > 255))
+
+
+def patch_accounts(users: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``users`` with the last value that accepted patches set for each field."""
+    fields = ["name", "email", "password"]
+    return _patch(users, _fold(accepted, "actor_id", {f: (F.col(f), present(f)) for f in fields}), fields)
+
+
 def register_users(users: DataFrame, reqs: DataFrame, profile: str = "relational") -> Mutation:
     """POST /auth/register: 400 taken email, then 500 invalid, else 201.
 
@@ -181,34 +206,28 @@ def register_users(users: DataFrame, reqs: DataFrame, profile: str = "relational
         reqs = reqs.withColumn("role", F.coalesce("role", F.lit("client")))
     stored = (users.filter(F.col("email").isNotNull()).select("email").distinct()
               .withColumn("_stored", F.lit(True)))
-    valid = (_filled("name", document) & _filled("email", document) & _filled("password", document)
-             & (code_points("name") <= 255) & (code_points("email") <= 255)
-             & F.coalesce(F.col("role").isin("client", "admin"), F.lit(False)))
-    r = reqs.join(stored, "email", "left").withColumn("_valid", valid)
+    r = reqs.join(stored, "email", "left").withColumn("_valid", valid_account(document))
     r = _first_seq(r, "email", F.col("_valid") & F.col("_stored").isNull())
     status = (F.when(F.col("_stored").isNotNull() | _after_first(), 400)
               .when(~F.col("_valid"), 500).otherwise(201))
-    r = r.withColumn("_status", status).withColumn("_new_id", uuid_from(F.lit("app_users"), "request_id"))
-    outcomes = _outcomes(r, F.col("_status"), F.col("_new_id"))
-    new_rows = r.filter(F.col("_status") == 201).select(
-        F.col("_new_id").alias("id"), "name", "email", "password", "role",
-        F.col("request_ts").alias("created_at"), F.col("request_ts").alias("updated_at"))
-    return Mutation(outcomes, {"app_users": users.unionByName(new_rows)})
+    r = r.withColumn("_status", status)
+    outcomes = _outcomes(r, F.col("_status"), new_account_id())
+    new_rows = new_accounts(r.filter(F.col("_status") == 201))
+    return Mutation(outcomes, {"app_users": users.unionByName(new_rows)}, {"app_users": new_rows})
 
 
 def update_users(users: DataFrame, reqs: DataFrame, removed: dict | None = None) -> Mutation:
     """PUT /auth/update: patches the actor's own account.
 
     401 no actor, 404 unknown actor, 500 when the patch sets an email held by
-    another account at the start or set by an earlier accepted request, or a
+    another account at the start or set by an earlier accepted request of another, or a
     name or email over 255 code points; else 200. Role never changes.
     """
     accounts = _ids(users, "actor_id")
     holders = (users.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("_email_key"))
                .agg(F.count(F.lit(1)).alias("_holders"), F.min("id").alias("_holder")))
     sets_email = present("email")
-    too_long = ((present("name") & (code_points("name") > 255))
-                | (sets_email & (code_points("email") > 255)))
+    too_long = F.coalesce(overlong_account_patch(), F.lit(False))
     r = _until(reqs.join(accounts, "actor_id", "left"), "actor_id", (removed or {}).get("app_users"))
     # Most patches set no email; keys of their own keep them from meeting in one task.
     r = r.withColumn("_email_key", F.when(sets_email, F.col("email")).otherwise(F.col("request_id")))
@@ -217,21 +236,19 @@ def update_users(users: DataFrame, reqs: DataFrame, removed: dict | None = None)
         (F.col("_holders") > 1) | (F.col("_holder") != F.col("actor_id")), F.lit(False))
     base_ok = signed_in() & _found("actor_id") & ~too_long
     r = r.withColumn("_held", held_by_other)
-    r = _first_seq(r, "_email_key", base_ok & sets_email & ~F.col("_held"))
+    # The first accepted request that sets an email takes it for its account.
+    takers = r.filter(base_ok & sets_email & ~F.col("_held")).groupBy("_email_key").agg(F.min_by("actor_id", "seq").alias("_taker"),
+                                                                                        F.min("seq").alias("_first"))
+    r = r.join(takers, "_email_key", "left")
+    taken = sets_email & _after_first() & (F.col("_taker") != F.col("actor_id"))
     status = (F.when(~signed_in(), 401).when(~_found("actor_id"), 404)
-              .when(too_long | F.col("_held") | (sets_email & _after_first()), 500)
-              .otherwise(200))
+              .when(too_long | F.col("_held") | F.coalesce(taken, F.lit(False)), 500).otherwise(200))
     r = r.withColumn("_status", status)
     outcomes = _outcomes(r, F.col("_status"), F.col("actor_id"))
     accepted = r.filter(F.col("_status") == 200)
-    folded = _fold(accepted, "actor_id", {
-        "name": (F.col("name"), present("name")),
-        "email": (F.col("email"), present("email")),
-        "password": (F.col("password"), present("password")),
-    })
-    next_users = _patch(users, folded, ["name", "email", "password"])
+    next_users = patch_accounts(users, accepted)
     deletions = _deletions(accepted.withColumn("_account", F.col("actor_id")))
-    return Mutation(outcomes, {"app_users": next_users}, {"cache_entries": deletions})
+    return Mutation(outcomes, {"app_users": next_users}, extras={"cache_entries": deletions})
 
 
 def delete_users(users: DataFrame, reservations: DataFrame, food_orders: DataFrame,
@@ -252,7 +269,7 @@ def delete_users(users: DataFrame, reservations: DataFrame, food_orders: DataFra
     gone = deleted.select(F.col("_account").alias("_gone")).withColumn("_was_deleted", F.lit(True))
     next_users = users.join(gone, users["id"] == gone["_gone"], "left_anti")
     if _check_profile(profile):
-        return Mutation(outcomes, {"app_users": next_users}, {"cache_entries": _deletions(deleted)})
+        return Mutation(outcomes, {"app_users": next_users}, extras={"cache_entries": _deletions(deleted)})
     next_res = reservations.join(gone, reservations["user_id"] == gone["_gone"], "left_anti")
     next_orders = food_orders.join(gone, food_orders["user_id"] == gone["_gone"], "left_anti")
     joined = restaurants.join(gone, restaurants["owner_id"] == gone["_gone"], "left")
@@ -262,7 +279,7 @@ def delete_users(users: DataFrame, reservations: DataFrame, food_orders: DataFra
     return Mutation(outcomes,
                     {"app_users": next_users, "reservations": next_res, "food_orders": next_orders,
                      "restaurants": next_rest},
-                    {"cache_entries": _deletions(deleted)})
+                    extras={"cache_entries": _deletions(deleted)})
 
 
 # --------------------------------------------------------------------------- restaurants
@@ -281,7 +298,7 @@ def create_restaurants(restaurants: DataFrame, users: DataFrame, reqs: DataFrame
     new_rows = r.filter(F.col("_status") == 201).select(
         F.col("_new_id").alias("id"), "name", "address", F.col("actor_id").alias("owner_id"),
         F.col("request_ts").alias("created_at"), F.col("request_ts").alias("updated_at"))
-    return Mutation(outcomes, {"restaurants": restaurants.unionByName(new_rows)})
+    return Mutation(outcomes, {"restaurants": restaurants.unionByName(new_rows)}, {"restaurants": new_rows})
 
 
 def _owner_or_admin() -> Column:
@@ -310,6 +327,7 @@ def delete_restaurants(restaurants: DataFrame, menus: DataFrame, reservations: D
                        removed: dict | None = None) -> Mutation:
     """DELETE /restaurants/:id by the owner or an admin, with its dependants."""
     r = reqs.join(_ids(restaurants, "path_id", F.col("owner_id").alias("_owner")), "path_id", "left")
+    r = _until(r, "path_id", (removed or {}).get("restaurants"))
     r = _owner_until(r, (removed or {}).get("app_users"))
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & _owner_or_admin())
     status = (F.when(~signed_in(), 401).when(~_found("path_id") | _after_first(), 404)
@@ -350,7 +368,7 @@ def create_menu_items(menus: DataFrame, restaurants: DataFrame, reqs: DataFrame,
     new_rows = r.filter(F.col("_status") == 201).select(
         F.col("_new_id").alias("id"), "name", "description", F.col("_price").alias("price"), "restaurant_id",
         F.col("request_ts").alias("created_at"), F.col("request_ts").alias("updated_at"))
-    return Mutation(outcomes, {"menus": menus.unionByName(new_rows)})
+    return Mutation(outcomes, {"menus": menus.unionByName(new_rows)}, {"menus": new_rows})
 
 
 def update_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relational",
@@ -362,6 +380,7 @@ def update_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relatio
     """
     document = _check_profile(profile)
     r = reqs.join(_ids(menus, "path_id", F.col("restaurant_id").alias("_rid")), "path_id", "left")
+    r = _until(r, "path_id", (removed or {}).get("menus"))
     r = _gone_with(r, "path_id", "_rid", (removed or {}).get("restaurants"))
     price = parse_price("price")
     invalid = (present("name") & (code_points("name") > 100)) | (present("price") & price.isNull())
@@ -386,6 +405,7 @@ def delete_menu_items(menus: DataFrame, reqs: DataFrame, profile: str = "relatio
     """DELETE /menus/:id by admins: 401, 404 (or deleted earlier), 403, 200 (document: 403 first)."""
     document = _check_profile(profile)
     r = reqs.join(_ids(menus, "path_id", F.col("restaurant_id").alias("_rid")), "path_id", "left")
+    r = _until(r, "path_id", (removed or {}).get("menus"))
     r = _gone_with(r, "path_id", "_rid", (removed or {}).get("restaurants"))
     r = _first_seq(r, "path_id", signed_in() & _found("path_id") & is_admin())
     missing = ~_found("path_id") | _after_first()
@@ -431,7 +451,8 @@ def create_reservations(reservations: DataFrame, restaurants: DataFrame, users:
         F.col("request_ts").alias("created_at"), F.col("request_ts").alias("updated_at"))
     changes = accepted.select("request_id", "seq", "request_ts", "restaurant_id", F.col("_date").alias("date"),
                               F.col("_new_id").alias("reservation_id"), F.lit(1).alias("delta"))
-    return Mutation(outcomes, {"reservations": reservations.unionByName(new_rows)}, {"slot_changes": changes})
+    return Mutation(outcomes, {"reservations": reservations.unionByName(new_rows)}, {"reservations": new_rows},
+                    {"slot_changes": changes})
 
 
 def cancel_reservations(reservations: DataFrame, reqs: DataFrame, removed: dict | None = None) -> Mutation:
@@ -441,7 +462,7 @@ def cancel_reservations(reservations: DataFrame, reqs: DataFrame, removed: dict
     """
     slots = _ids(reservations, "path_id", F.col("restaurant_id").alias("_rid"), F.col("date").alias("_date"),
                  F.col("user_id").alias("_uid"), copies=True)
-    r = reqs.join(slots, "path_id", "left")
+    r = _until(reqs.join(slots, "path_id", "left"), "path_id", (removed or {}).get("reservations"))
     r = _gone_with(r, "path_id", "_rid", (removed or {}).get("restaurants"))
     r = _gone_with(r, "path_id", "_uid", (removed or {}).get("app_users"))
     r = _first_seq(r, "path_id", signed_in() & _found("path_id"))
@@ -455,7 +476,7 @@ def cancel_reservations(reservations: DataFrame, reqs: DataFrame, removed: dict
                               F.lit(-1).alias("delta"))
     return Mutation(outcomes,
                     {"reservations": reservations.join(gone, reservations["id"] == gone["_gone"], "left_anti")},
-                    {"slot_changes": changes})
+                    extras={"slot_changes": changes})
 
 
 def create_orders(food_orders: DataFrame, restaurants: DataFrame, users: DataFrame, reqs: DataFrame,
@@ -475,13 +496,14 @@ def create_orders(food_orders: DataFrame, restaurants: DataFrame, users: DataFra
         F.col("_new_id").alias("id"), F.col("actor_id").alias("user_id"), "restaurant_id",
         F.lit("pendiente").alias("status"),
         F.col("request_ts").alias("created_at"), F.col("request_ts").alias("updated_at"))
-    return Mutation(outcomes, {"food_orders": food_orders.unionByName(new_rows)})
+    return Mutation(outcomes, {"food_orders": food_orders.unionByName(new_rows)}, {"food_orders": new_rows})
 
 
 def cancel_orders(food_orders: DataFrame, reqs: DataFrame, removed: dict | None = None) -> Mutation:
     """DELETE /orders/:id by the order's own user only: 401, 404, 403, 200."""
     r = reqs.join(_ids(food_orders, "path_id", F.col("user_id").alias("_owner"),
                        F.col("restaurant_id").alias("_rid"), copies=True), "path_id", "left")
+    r = _until(r, "path_id", (removed or {}).get("food_orders"))
     r = _gone_with(r, "path_id", "_rid", (removed or {}).get("restaurants"))
     r = _gone_with(r, "path_id", "_owner", (removed or {}).get("app_users"))
     owner = eq_exact(F.col("actor_id"), F.col("_owner"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from comanda.operators import cache, mutations
 from comanda.plans.changes import DELETE_USERS_SQL, UPDATE_USERS_SQL
-from comanda.session import run_dir
-from comanda.sources.store import write_and_read, write_parquet
+from comanda.session import run_dir, table_path
+from comanda.sources.store import commit_parts, stored_part, write_and_read, write_part
 from comanda.sources.tables import read_requests, read_table
 
 PROFILE_ROUTE = "GET /auth/me"
@@ -28,13 +28,14 @@ def default_at(entries: DataFrame) -> Column:
     return _scalar(entries.agg(F.max("written_at")))
 
 
-def _append_entries(spark: SparkSession, entries: DataFrame, new: DataFrame, job: str) -> DataFrame:
-    """Write the log with ``new`` appended (fresh seq numbers) and return ``new``."""
+def _append_entries(spark: SparkSession, root: str, new: DataFrame, job: str) -> DataFrame:
+    """Append ``new`` to the log with fresh seq numbers and return it; the stored entries aren't copied."""
     out = run_dir(spark, job)
     stored_new = write_and_read(spark, new, f"{out}/new_entries")
-    start = entries.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    start = read_table(spark, root, "cache_entries").agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
     appended = cache.with_sequence(stored_new.select("key", "value", "written_at", "ttl_seconds"), int(start))
-    write_parquet(entries.unionByName(appended), f"{out}/cache_entries")
+    commit_parts(spark, f"{out}/tables", {"cache_entries": [
+        stored_part(spark, table_path(root, "cache_entries")), write_part(appended, f"{out}/cache_entries")]})
     return stored_new
 
 
@@ -43,7 +44,7 @@ def profile_cache_export(spark: SparkSession, root: str, now=None) -> DataFrame:
     users = read_table(spark, root, "app_users")
     now_col = F.lit(now).cast("timestamp") if now is not None else default_now(users)
     new = cache.profile_entries(users, now_col)
-    return _append_entries(spark, read_table(spark, root, "cache_entries"), new, "profile_cache_export")
+    return _append_entries(spark, root, new, "profile_cache_export")
 
 
 PROFILE_CACHE_EXPORT_SQL = """
@@ -104,7 +105,7 @@ def invalidate_cache_entries(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "restaurants"),
                                   read_requests(spark, root, "DELETE /auth/delete/:id"))
     new = upd.extras["cache_entries"].unionByName(dele.extras["cache_entries"])
-    return _append_entries(spark, read_table(spark, root, "cache_entries"), new, "invalidate_cache_entries")
+    return _append_entries(spark, root, new, "invalidate_cache_entries")
 
 
 INVALIDATE_CACHE_ENTRIES_SQL = f"""

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from comanda.operators import generate, mutations, quality
 from comanda.operators.mutations import Mutation
+from comanda.operators.replay import replay
 from comanda.session import run_dir, table_path
 from comanda.sources.schemas import ENTITY_TABLES
-from comanda.sources.store import commit_log, commit_paths, commit_tables, write_and_read, write_parquet
+from comanda.sources.store import (Part, commit_log, commit_parts, commit_tables, stored_part, write_and_read,
+                                   write_parquet, write_part)
 from comanda.sources.tables import read_requests, read_table
 
 # Each write route, the operator applying it and the tables it reads.
@@ -35,52 +37,25 @@ ROUTES = {
     "cancel_orders": ("DELETE /orders/:id", ("food_orders",)),
 }
 
-# Order in which a whole mixed log is applied, one operator after another.
-LOG_ORDER = ("register_users", "update_users", "create_restaurants", "update_restaurants", "create_menu_items",
-             "update_menu_items", "create_reservations", "create_orders", "cancel_reservations", "cancel_orders",
-             "delete_menu_items", "delete_restaurants", "delete_users")
 
-
-# Operators that accept the deletion times of restaurants and accounts.
-ORDER_AWARE = ("update_users", "create_restaurants", "update_restaurants", "create_menu_items",
-               "update_menu_items", "delete_menu_items", "create_reservations", "create_orders",
-               "cancel_reservations", "cancel_orders", "delete_restaurants")
-
-
-def apply_operator(name: str, tables: dict[str, DataFrame], requests: DataFrame,
-                   removed: dict[str, DataFrame] | None = None) -> Mutation:
+def apply_operator(name: str, tables: dict[str, DataFrame], requests: DataFrame) -> Mutation:
     """Apply the requests of operator ``name`` to ``tables`` (not stored)."""
     route, needs = ROUTES[name]
-    reqs = requests.filter(F.col("route") == route).distinct()
-    op = getattr(mutations, name)
-    if removed is not None and name in ORDER_AWARE:
-        return op(*[tables[t] for t in needs], reqs, removed=removed)
-    return op(*[tables[t] for t in needs], reqs)
+    return getattr(mutations, name)(*[tables[t] for t in needs], requests.filter(F.col("route") == route).distinct())
 
 
-def deletion_times(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame,
-                   out: str) -> dict[str, DataFrame]:
-    """When each restaurant and account is deleted by the log, found before replaying it.
+def _store(spark: SparkSession, job: str, root: str, m: Mutation) -> DataFrame:
+    """Write what a batch changed, commit the next tables, and return the stored outcomes.
 
-    Deletions depend only on the stored rows and the delete requests, so
-    they can be decided first; replaying the other operators with these
-    times makes a request that names an already deleted row fail as it
-    would one request at a time.
+    A table that only grew is the stored one and its new rows; nothing is copied.
     """
-    removed = {}
-    # Accounts first: a restaurant whose owner was deleted earlier has no owner left.
-    for name, table in (("delete_users", "app_users"), ("delete_restaurants", "restaurants")):
-        m = apply_operator(name, tables, requests, dict(removed))
-        reqs = requests.filter(F.col("route") == ROUTES[name][0]).distinct()
-        removed[table] = write_and_read(spark, mutations.removed_rows(m.outcomes, reqs), f"{out}/removed/{table}")
-    return removed
-
-
-def _store(spark: SparkSession, job: str, m: Mutation) -> DataFrame:
     out = run_dir(spark, job)
     outcomes = write_and_read(spark, m.outcomes, f"{out}/outcomes")
-    for name, df in {**m.tables, **m.extras}.items():
+    for name, df in m.extras.items():
         write_parquet(df, f"{out}/{name}")
+    parts = {t: [stored_part(spark, table_path(root, t)), write_part(m.added[t], f"{out}/{t}")] if t in m.added
+             else [write_part(df, f"{out}/{t}")] for t, df in m.tables.items()}
+    commit_parts(spark, f"{out}/tables", parts)
     return outcomes
 
 
@@ -88,7 +63,7 @@ def _job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         route, needs = ROUTES[name]
         tables = {t: read_table(spark, root, t) for t in needs}
-        return _store(spark, name, apply_operator(name, tables, read_requests(spark, root, route)))
+        return _store(spark, name, root, apply_operator(name, tables, read_requests(spark, root, route)))
     job.__name__ = name
     job.__qualname__ = name
     job.__doc__ = f"Apply every ``{ROUTES[name][0]}`` request; write next tables and outcomes."
@@ -140,10 +115,11 @@ c AS (SELECT r.*, actor_id IN (SELECT id FROM app_users) AS known,
         coalesce(email, '') <> '' AS sets_email,
         EXISTS (SELECT 1 FROM app_users u WHERE u.email = r.email AND u.id IS DISTINCT FROM r.actor_id) AS held
       FROM r),
+first_takers AS (SELECT email, min(seq) AS seq, min_by(actor_id, seq) AS actor_id FROM c
+                 WHERE actor_id IS NOT NULL AND coalesce(known, false) AND NOT coalesce(too_long, false) AND sets_email AND NOT held GROUP BY email),
 s AS (SELECT c.*, CASE WHEN actor_id IS NULL THEN 401 WHEN NOT coalesce(known, false) THEN 404
         WHEN too_long OR (sets_email AND (held OR EXISTS (
-          SELECT 1 FROM c e WHERE e.email = c.email AND e.seq < c.seq AND e.actor_id IS NOT NULL
-            AND coalesce(e.known, false) AND NOT e.too_long AND e.sets_email AND NOT e.held))) THEN 500
+          SELECT 1 FROM first_takers e WHERE e.email = c.email AND e.seq < c.seq AND e.actor_id <> c.actor_id))) THEN 500
         ELSE 200 END AS status_code FROM c)
 SELECT request_id, status_code, CASE WHEN status_code = 200 THEN actor_id END AS entity_id FROM s
 """
@@ -290,12 +266,8 @@ FROM r WHERE route = 'DELETE /auth/delete/:id' AND path_id IN (SELECT id FROM ap
 
 def generate_users(spark: SparkSession, root: str) -> DataFrame:
     """Answer each account-generation request with 15 admins and 45 clients."""
-    users = read_table(spark, root, "app_users")
     outcomes, new = generate.generate_users(read_requests(spark, root, "POST /auth/generate"))
-    out = run_dir(spark, "generate_users")
-    stored = write_and_read(spark, outcomes, f"{out}/outcomes")
-    write_parquet(users.unionByName(new), f"{out}/app_users")
-    return stored
+    return _store(spark, "generate_users", root, Mutation(outcomes, {"app_users": new}, {"app_users": new}))
 
 
 GENERATE_USERS_SQL = """
@@ -307,10 +279,7 @@ FROM api_requests WHERE route = 'POST /auth/generate'
 def generate_restaurants(spark: SparkSession, root: str) -> DataFrame:
     """Answer each restaurant-generation request with 20 venues for the admin."""
     outcomes, new = generate.generate_restaurants(read_requests(spark, root, "POST /restaurants/generate"))
-    out = run_dir(spark, "generate_restaurants")
-    stored = write_and_read(spark, outcomes, f"{out}/outcomes")
-    write_parquet(read_table(spark, root, "restaurants").unionByName(new), f"{out}/restaurants")
-    return stored
+    return _store(spark, "generate_restaurants", root, Mutation(outcomes, {"restaurants": new}, {"restaurants": new}))
 
 
 GENERATE_RESTAURANTS_SQL = """
@@ -327,21 +296,17 @@ def generate_menu_items(spark: SparkSession, root: str) -> DataFrame:
     """Answer each dish-generation request with 20 dishes priced 5 to 50."""
     restaurants = read_table(spark, root, "restaurants")
     outcomes, new = generate.generate_menu_items(read_requests(spark, root, "POST /menus/generate"), restaurants)
-    out = run_dir(spark, "generate_menu_items")
-    stored = write_and_read(spark, outcomes, f"{out}/outcomes")
-    write_parquet(read_table(spark, root, "menus").unionByName(new), f"{out}/menus")
-    return stored
+    return _store(spark, "generate_menu_items", root, Mutation(outcomes, {"menus": new}, {"menus": new}))
 
 
-def reload_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the five entity tables at once with the given rows.
+def reload_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace the five entity tables of the table set at ``store`` at once with the rows found at ``root``.
 
-    The given rows are the tables found at ``root``; they are committed as a
-    new version of the table set in the run folder, which becomes visible
-    only after all five are written.
+    Readers of the set see its old tables until all five are written, and then only the new
+    ones. Without ``store``, the set is a new one in a run folder.
     """
     tables = {t: read_table(spark, root, t) for t in ENTITY_TABLES}
-    store = run_dir(spark, "reload_tables")
+    store = store or run_dir(spark, "reload_tables")
     version, _ = commit_tables(spark, store, tables)
     return commit_log(spark, store, version).select("table_name", "rows_written")
 
@@ -372,27 +337,18 @@ def seed_synthetic_dataset(spark: SparkSession, root: str) -> DataFrame:
         "table_name", "rows_written", F.lit(scale).alias("scale"), F.lit(int(orphans)).cast("bigint").alias("orphans"))
 
 
+def stored_tables(spark: SparkSession, root: str) -> dict[str, list[Part]]:
+    """The five entity tables in a folder, as parts of a table set."""
+    return {t: [stored_part(spark, table_path(root, t))] for t in ENTITY_TABLES}
+
+
 def apply_request_log(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the whole request log to the five tables, one operator at a time.
+    """Apply the whole request log to the five tables, as if its requests came one at a time.
 
-    Operators run in ``LOG_ORDER``, each over its own requests in seq order
-    and on the tables left by the previous one; every request gets one
-    outcome. Deletions run last but are decided first (``deletion_times``),
-    so requests naming a venue or account deleted earlier in the log fail.
-    The next tables are committed together as one version.
+    Every write request gets one outcome. The next tables are committed together as one version.
     """
-    requests = read_table(spark, root, "api_requests")
     tables = {t: read_table(spark, root, t) for t in ENTITY_TABLES}
-    paths = {t: table_path(root, t) for t in ENTITY_TABLES}
     store = run_dir(spark, "apply_request_log")
-    removed = deletion_times(spark, tables, requests, store)
-    for i, name in enumerate(LOG_ORDER):
-        m = apply_operator(name, tables, requests, removed)
-        step = m.outcomes.select("request_id", F.lit(ROUTES[name][0]).alias("route"), "status_code", "entity_id")
-        write_parquet(step, f"{store}/outcomes/{i:02d}")
-        for t, df in m.tables.items():
-            paths[t] = write_parquet(df, f"{store}/steps/{i:02d}/{t}")
-            tables[t] = spark.read.parquet(paths[t])
-    # The last written copy of each table becomes the next version, uncopied.
-    commit_paths(spark, f"{store}/tables", paths)
-    return spark.read.parquet(f"{store}/outcomes/*")
+    done = replay(tables, read_table(spark, root, "api_requests"), f"{store}/work")
+    commit_parts(spark, f"{store}/tables", done.next_parts(stored_tables(spark, root)))
+    return spark.read.parquet(done.outcomes).select("request_id", "route", "status_code", "entity_id")

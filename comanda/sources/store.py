@@ -5,12 +5,17 @@ path. A *table set* is a folder holding numbered versions of several tables
 and a commit log; a version becomes visible only when its commit record is
 written, after all its tables are complete, so readers see either the old
 or the new set, never a mix.
+
+A table may lie in several folders. Appending writes the new rows to a folder of
+their own and leaves the others as they are, so it costs what the new rows cost, and
+a write that was stopped halfway leaves nothing behind that a reader could see.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -32,21 +37,34 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, name: str) -> int:
-    """Write ``df`` and return its row count, measured during the write."""
-    obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+class Part(NamedTuple):
+    """A folder with rows of a table, and how many."""
+
+    path: str
+    rows: int
+
+
+def write_part(df: DataFrame, path: str) -> Part:
+    """Write ``df`` to a new path; its rows are counted while they are written."""
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return int(obs.get["rows"])
+    return Part(path, int(obs.get["rows"]))
 
 
-def append_rows(df: DataFrame, path: str, name: str = "rows") -> int:
-    """Bulk insert: append ``df`` to the table at ``path``; return the rows appended.
+def stored_part(spark: SparkSession, path: str) -> Part:
+    """A table written elsewhere, as a part of a table set."""
+    return Part(path, spark.read.parquet(path).count())
 
-    The count is measured while writing, so the rows are not read twice.
-    """
-    obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(obs.get["rows"])
+
+def read_parts(spark: SparkSession, parts: list[Part], schema=None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*(p.path for p in parts))
 
 
 def _new_version() -> str:
@@ -56,38 +74,42 @@ def _new_version() -> str:
 COMMIT_SCHEMA = "version string, table_name string, rows_written bigint, path string"
 
 
-def _record(spark: SparkSession, root: str, version: str, rows: list[tuple[str, int, str]]) -> None:
-    record = spark.createDataFrame([(version, name, n, path) for name, n, path in rows], COMMIT_SCHEMA)
+def commit_parts(spark: SparkSession, root: str, tables: dict[str, list[Part]], version: str | None = None) -> str:
+    """Make tables that are already written the next version of the table set at ``root``.
+
+    Versions are ordered as text; the newest committed one is current. A
+    caller may name the version (for example after a stream batch id).
+    """
+    version = version or _new_version()
+    record = spark.createDataFrame([(version, name, p.rows, p.path) for name, parts in tables.items() for p in parts], COMMIT_SCHEMA)
     # The commit record is one small file, written last; until it exists the
     # version is invisible to readers.
-    record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/version={version}")
+    record.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_commits/version={version}")
+    return version
 
 
 def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                   version: str | None = None) -> tuple[str, dict[str, int]]:
     """Write a new version of the table set at ``root`` and make it current.
 
-    Versions are ordered as text; the newest committed one is current. A
-    caller may name the version (for example after a stream batch id).
     Returns the version id and the number of rows written per table.
     """
-    root = root.rstrip("/")
     version = version or _new_version()
-    rows = []
-    for name, df in tables.items():
-        path = f"{root}/v/{version}/{name}"
-        rows.append((name, write_counted(df, path, name), path))
-    _record(spark, root, version, rows)
-    return version, {name: n for name, n, _ in rows}
+    parts = {name: write_part(df, f"{root.rstrip('/')}/v/{version}/{name}") for name, df in tables.items()}
+    commit_parts(spark, root, {name: [p] for name, p in parts.items()}, version)
+    return version, {name: p.rows for name, p in parts.items()}
 
 
-def commit_paths(spark: SparkSession, root: str, paths: dict[str, str], version: str | None = None) -> str:
-    """Make tables already written elsewhere the next version, without copying them."""
-    root = root.rstrip("/")
-    version = version or _new_version()
-    rows = [(name, spark.read.parquet(path).count(), path) for name, path in paths.items()]
-    _record(spark, root, version, rows)
-    return version
+def append_rows(spark: SparkSession, root: str, rows: dict[str, DataFrame]) -> dict[str, int]:
+    """Add rows to tables of the set at ``root``; return how many were added to each.
+
+    Only the new rows are written. All tables grow at once, in one new version.
+    """
+    version = _new_version()
+    added = {name: write_part(df, f"{root.rstrip('/')}/v/{version}/{name}") for name, df in rows.items()}
+    tables = current_tables(spark, root)
+    commit_parts(spark, root, tables | {name: [*tables.get(name, []), p] for name, p in added.items() if p.rows}, version)
+    return {name: p.rows for name, p in added.items()}
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
@@ -116,16 +138,17 @@ def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
     return [r.path for r in _commits(spark, root).filter(F.col("table_name") == name).select("path").distinct().collect()]
 
 
-def current_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Table name to file path for the current version of the table set."""
+def current_tables(spark: SparkSession, root: str) -> dict[str, list[Part]]:
+    """The parts of every table in the current version of the table set."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return {r.table_name: r.path for r in commit_log(spark, root, version).collect()}
+    tables: dict[str, list[Part]] = {}
+    for r in commit_log(spark, root, version).collect():
+        tables.setdefault(r.table_name, []).append(Part(r.path, r.rows_written))
+    return tables
 
 
 def read_current(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """Read table ``name`` of the current version of the table set."""
-    path = current_paths(spark, root)[name]
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return read_parts(spark, current_tables(spark, root)[name], schema)

@@ -49,10 +49,13 @@ def test_table_set_switches_versions_whole(spark):
     assert store.read_current(spark, root, "restaurants").count() == 2
 
 
-def test_append_rows_reports_the_rows_added(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="append-"), "app_users")
+def test_appending_writes_only_the_new_rows(spark):
+    root = tempfile.mkdtemp(prefix="append-")
     users = read_table(spark, sf_dir("sf0.001"), "app_users")
-    n = users.count()
-    assert store.append_rows(users, path, "app_users") == n
-    assert store.append_rows(users.limit(5), path, "app_users") == 5
-    assert spark.read.parquet(path).count() == n + 5
+    store.commit_tables(spark, root, {"app_users": users, "restaurants": users.limit(3)})
+    before = store.current_tables(spark, root)
+    assert store.append_rows(spark, root, {"app_users": users.limit(5), "restaurants": users.limit(0)}) == {"app_users": 5, "restaurants": 0}
+    after = store.current_tables(spark, root)
+    assert after["restaurants"] == before["restaurants"] and after["app_users"][:-1] == before["app_users"]
+    assert spark.read.parquet(after["app_users"][-1].path).count() == 5
+    assert store.read_current(spark, root, "app_users").count() == users.count() + 5
