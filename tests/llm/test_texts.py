@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter, defaultdict
 
 from comanda.llm.html_text import best_path, main_text, text_at
 from comanda.llm.personal_data import find_personal_data, mask_personal_data
@@ -113,6 +114,52 @@ def test_long_lines_go_from_two_different_texts_on(spark):
     assert got == {i: t.replace(f"{passage}\n", "") for i, t in rows}
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    """Made-up papers that open with the same words, and notes with a name in the middle."""
+    opening = "In this paper we present a new {}"
+    rows = [(i, f"{opening.format(' '.join(words(i, 7)))}\nPosted by {words(50 + i, 1)[0]} in News\n{' '.join(words(100 + i, 30))}") for i in range(12)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {i: "\n".join(x for x in t.split("\n") if not x.startswith("Posted")) for i, t in rows}
+
+
+def plain_drop(texts: list[str | None], documents: int) -> list[str | None]:
+    """Texts without recurring lines, by templates of all lines at once; no two of the texts are near copies."""
+    lines = [(i, x.strip(" ").split(" ")) for i, t in enumerate(texts) for x in (t or "").split("\n") if x.strip(" ")]
+    leaf = lambda w: (len(w), *("*" if re.search("[0-9]", x) else x for x in w[:2]))
+    places = Counter((leaf(w), i, x) for _, w in lines for i, x in enumerate(w))
+    template = lambda w: (leaf(w), *(x if places[leaf(w), i, x] >= documents else None for i, x in enumerate(w)))
+    seen, exact = defaultdict(set), defaultdict(set)
+    for i, w in lines:
+        seen[template(w)].add(i)
+        exact[tuple(w)].add(i)
+
+    def goes(line: str) -> bool:
+        w = line.strip(" ").split(" ")
+        fixed = sum(x is not None for x in template(w)[1:])
+        return line.strip(" ") != "" and (2 * fixed > len(w) and len(seen[template(w)]) >= documents or len(w) >= 12 and len(exact[tuple(w)]) >= 2)
+
+    return [None if t is None else "\n".join(x for x in t.split("\n") if not goes(x)) for t in texts]
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    """Made-up lines of a few patterns with fields, among lines of a text's own."""
+    pick = random.Random(8)
+    patterns = ["Posted by {} in News", "{} comments", "Page {} of {}", "{} {} {}", "Read more about {} and {} here", "Menu",
+                "This long notice is the same in all texts that have it but for {} word", "a b c d e f g h i j k l m n o p {}"]
+    own = lambda: " ".join(words(pick.randrange(10**6), pick.randrange(12, 25)))
+    texts = []
+    for i in range(80):
+        lines = [own() for _ in range(6)] + [pick.choice(patterns).replace("{}", "{0}").format(pick.choice(["x", "7", "é", f"w{pick.randrange(99)}"]))
+                                             for _ in range(pick.randrange(6))]
+        pick.shuffle(lines)
+        texts.append(pick.choice(["\n", "\n\n", " \n"]).join(lines))
+    rows = [*enumerate(texts), (900, None), (901, ""), (902, "Menu\n" * 3000 + own())]
+    want = plain_drop([t for _, t in rows], 10)
+    got = drop_repeated_lines(frame(spark, rows).selectExpr("*", "1 as key", "2 as places", "3 as document")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t for (i, _), t in zip(rows, want, strict=True)}
+    assert got[0].asDict().keys() == {"doc_id", "text", "key", "places", "document"}
+
+
 def test_main_text_follows_the_host(spark):
     """Made-up pages of one template; on one of them a notice without a telling class is longer than the article."""
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='box12'>{}</div>"
