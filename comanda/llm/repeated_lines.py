@@ -77,15 +77,21 @@ def near_copies(docs: DataFrame) -> DataFrame:
     hashes = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
     sketches = words.filter("words is not null").select(
         "key", F.array_distinct(F.slice(F.sort_array(hashes), 1, SKETCH)).alias("sketch")).dropDuplicates(["key"])
-    sketches = write_and_read(spark, sketches, f"{run_dir(spark, 'near-copies')}/sketches")
+    folder = run_dir(spark, "near-copies")
+    sketches = write_and_read(spark, sketches, f"{folder}/sketches")
 
-    values = sketches.select("key", F.explode("sketch").alias("value"))
+    values = sketches.select("key", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     ends = values.groupBy("value").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    pairs = values.join(ends, "value").select("key", F.explode(F.array("low", "high")).alias("other")).filter(
-        "key <> other").distinct()
-    pairs = pairs.join(sketches, "key").join(sketches.select(F.col("key").alias("other"), F.col("sketch").alias("others")), "other")
+    # Texts that share but a few values are no copies; copies share most of them with one of the ends.
+    pairs = values.join(ends, "value").select("key", "size", F.explode(F.array("low", "high")).alias("other")).filter(
+        "key <> other").groupBy("key", "other").agg(F.count("*").alias("many"), F.first("size").alias("size")).filter(
+        "4 * many >= size").select("key", "other")
+    # Fifteen bits of a value are enough to compare two texts.
+    short = sketches.select("key", F.transform("sketch", lambda x: x.bitwiseAND(F.lit(0x7FFF)).cast("smallint")).alias("sketch"))
+    pairs = pairs.join(short, "key").join(short.select(F.col("key").alias("other"), F.col("sketch").alias("others")), "other")
     alike = F.size(F.array_intersect("sketch", "others")) >= COPY * F.greatest(F.size("sketch"), F.size("others"))
-    return components(pairs.filter(alike).select(F.col("key").alias("a"), F.col("other").alias("b")))
+    links = pairs.filter(alike).select(F.col("key").alias("a"), F.col("other").alias("b"))
+    return components(write_and_read(spark, links, f"{folder}/links"))
 
 
 def drop_repeated_lines(docs: DataFrame, documents: int = 10, long_documents: int = 2) -> DataFrame:
@@ -136,6 +142,7 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10, long_documents: in
     marked = _marked(docs.select(F.struct(*docs.columns).alias("document"), "text", F.xxhash64("text").alias("key")), "key", losses)
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("places", i)), "\n")
     text = F.when(F.col("places").isNotNull(), rest).otherwise(F.col("text"))
-    shorter = marked.filter("maybe").join(losses, "key", "left").select(
+    # Losses grow with the texts, so they are never sent to all tasks, and the plan is the same at every size.
+    shorter = marked.filter("maybe").join(losses.hint("merge"), "key", "left").select(
         *(text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
     return marked.filter("not maybe").select("document.*").unionByName(shorter)
