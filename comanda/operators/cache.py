@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from comanda.functions.keys import user_cache_key
+from comanda.functions.running import with_earlier
 from comanda.operators.asof import asof_latest
 
 DEFAULT_TTL = 3600
@@ -36,13 +37,40 @@ def with_sequence(new: DataFrame, start: int) -> DataFrame:
     return new.withColumn("seq", F.lit(start + 1) + F.monotonically_increasing_id())
 
 
-def lookup_unexpired(reqs: DataFrame, entries: DataFrame, users: DataFrame) -> DataFrame:
-    """GET /auth/me answered from the newest live entry, else from the table."""
+def _governed(reqs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Profile reads of signed-in users with the cache entry that governs them in column match."""
     r = reqs.filter(F.col("actor_id").isNotNull()).select(
         "request_id", "actor_id", "request_ts", user_cache_key("actor_id").alias("key"))
-    matched = asof_latest(r, entries, "key", "request_ts", "written_at", "seq", ["value", "ttl_seconds"])
+    return asof_latest(r, entries, "key", "request_ts", "written_at", "seq", ["value", "ttl_seconds"])
+
+
+def _answers(match: Column) -> Column:
+    return match.isNotNull() & _live_at(F.col("request_ts"), match["written_at"], match["ttl_seconds"], match["value"])
+
+
+def outdated_reads(changes: DataFrame, reads: DataFrame, entries: DataFrame) -> DataFrame:
+    """``changes`` (key, changed_at, ...) with outdated_reads and last_read: the reads still answered from before them.
+
+    A read is outdated by every change between the writing of its entry and the read itself. So
+    a change outdates as many reads as there are entries written before it, counted once for each of their
+    reads, less the reads before it. Both are carried along time; reads and changes are never paired.
+    """
     m = F.col("match")
-    live = m.isNotNull() & _live_at(F.col("request_ts"), m["written_at"], m["ttl_seconds"], m["value"])
+    cached = _governed(reads, entries).filter(_answers(m)).select(
+        "key", F.unix_micros(m["written_at"]).alias("written"), F.unix_micros("request_ts").alias("read"))
+    begun = cached.groupBy("key", F.col("written").alias("at")).agg(F.count("*").alias("open"), F.max("read").alias("last"))
+    ended = cached.groupBy("key", F.col("read").alias("at")).agg((-F.count("*")).alias("open"))
+    asked = changes.withColumn("at", F.unix_micros("changed_at"))
+    rows = with_earlier(asked.unionByName(begun.unionByName(ended, allowMissingColumns=True), allowMissingColumns=True),
+                        ["key"], "at", 24 * 3600 * 1_000_000, sums=("open",), latest=("last",)).filter("changed_at is not null")
+    count = F.coalesce("before_open", F.lit(0))
+    return rows.select(*changes.columns, count.alias("outdated_reads"), F.when(count > 0, F.timestamp_micros("before_last")).alias("last_read"))
+
+
+def lookup_unexpired(reqs: DataFrame, entries: DataFrame, users: DataFrame) -> DataFrame:
+    """GET /auth/me answered from the newest live entry, else from the table."""
+    matched, m = _governed(reqs, entries), F.col("match")
+    live = _answers(m)
     accounts = users.select(F.col("id").alias("actor_id")).distinct().withColumn("_known", F.lit(True))
     out = matched.join(accounts, "actor_id", "left")
     return out.select("request_id", "key",

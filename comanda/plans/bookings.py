@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from comanda.functions.parse import ISO_INSTANT
 from comanda.operators import availability, mutations, sketches
 from comanda.plans.changes import CANCEL_RESERVATIONS_SQL, CREATE_RESERVATIONS_SQL
-from comanda.session import run_dir
+from comanda.session import run_dir, table_path
+from comanda.sources.schemas import SCHEMAS
 from comanda.sources import docs
-from comanda.sources.store import write_and_read, write_parquet
+from comanda.sources.store import (append_rows, commit_parts, current_version, read_current, stored_part, write_and_read,
+                                   write_parquet)
 from comanda.sources.tables import read_requests, read_table
 
 # SQL for an ISO-8601 text read as a UTC instant cut to milliseconds.
@@ -182,6 +184,33 @@ FROM reservation_docs"""
 NORMALIZE_RESERVATION_DOCS_SQL = f"SELECT * FROM ({_DOCS_SQL}) WHERE date IS NOT NULL AND guests IS NOT NULL"
 
 
+def import_reservation_docs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append the document store's bookings to the reservations at ``store``, and say what became of each.
+
+    Only the new rows are written. Unreadable bookings and those without their restaurant or
+    account are written apart. Running the job again on the same ``store`` adds nothing. Without
+    one, the stored reservations of ``root`` grow in a run folder of their own.
+    """
+    store = store or run_dir(spark, "import_reservation_docs")
+    if current_version(spark, store) is None:
+        commit_parts(spark, store, {"reservations": [stored_part(spark, table_path(root, "reservations"))]})
+    exported = read_table(spark, root, "reservation_docs")
+    good, quarantine = docs.normalize_reservation_docs(exported)
+    ids = lambda df, column, flag: df.select(F.col("id").alias(column)).distinct().withColumn(flag, F.lit(True))
+    known = good.join(ids(read_current(spark, store, "reservations", SCHEMAS["reservations"]), "id", "_stored"), "id", "left")
+    known = known.join(ids(read_table(spark, root, "app_users"), "user_id", "_user"), "user_id", "left")
+    known = known.join(ids(read_table(spark, root, "restaurants"), "restaurant_id", "_place"), "restaurant_id", "left")
+    outcome = (F.when(F.col("_stored").isNotNull(), "stored")
+               .when(F.col("_user").isNull() | F.col("_place").isNull(), "parent_unknown").otherwise("appended"))
+    out = f"{run_dir(spark, 'import_reservation_docs')}"
+    decided = write_and_read(spark, known.withColumn("outcome", outcome).select(*good.columns, "outcome"), f"{out}/decided")
+    unreadable = write_and_read(spark, quarantine, f"{out}/unreadable")
+    write_parquet(decided.filter("outcome = 'parent_unknown'").drop("outcome"), f"{out}/parent_unknown")
+    added = append_rows(spark, store, {"reservations": decided.filter("outcome = 'appended'").drop("outcome")})
+    write_parquet(spark.createDataFrame(list(added.items()), "table_name string, rows_appended long").coalesce(1), f"{out}/report")
+    return decided.select("id", "outcome").unionByName(unreadable.select(F.col("_id").alias("id"), F.lit("unreadable").alias("outcome")))
+
+
 def combined_reservations(spark: SparkSession, root: str) -> DataFrame:
     """Relational and document bookings merged into one table, one row per id."""
     good, _ = docs.normalize_reservation_docs(read_table(spark, root, "reservation_docs"))
@@ -198,6 +227,14 @@ SELECT id, user_id, restaurant_id, date, guests, created_at, updated_at, source
 """
 
 
+IMPORT_RESERVATION_DOCS_SQL = f"""
+SELECT id, CASE WHEN date IS NULL OR guests IS NULL THEN 'unreadable' WHEN id IN (SELECT id FROM reservations) THEN 'stored'
+                WHEN user_id IN (SELECT id FROM app_users) AND restaurant_id IN (SELECT id FROM restaurants) THEN 'appended'
+                ELSE 'parent_unknown' END AS outcome
+FROM ({_DOCS_SQL})
+"""
+
+
 def availability_conversion(spark: SparkSession, root: str) -> DataFrame:
     """How often an answered availability check turns into a booking within an hour.
 
@@ -263,3 +300,22 @@ SELECT restaurant_id, CAST(date_trunc('month', timezone('UTC', date)) AS DATE) A
        sum(c) AS cancelled, CASE WHEN sum(b) > 0 THEN sum(c) / sum(b) END AS cancellation_rate
 FROM u GROUP BY ALL
 """
+
+
+def peak_tables_in_use(spark: SparkSession, root: str, stay_minutes: int = 120) -> DataFrame:
+    """Per restaurant and day, the most tables and guests present at one time, for planning seats and staff."""
+    return availability.tables_in_use(read_table(spark, root, "reservations"), stay_minutes)
+
+
+PEAK_TABLES_IN_USE_SQL = """
+WITH b AS (SELECT DISTINCT ON (id) restaurant_id, timezone('UTC', date) AS s, timezone('UTC', date) + INTERVAL 2 HOUR AS e, guests
+           FROM reservations),
+days AS (SELECT DISTINCT restaurant_id, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day FROM b),
+t AS (SELECT restaurant_id, day, day AS moment FROM days
+      UNION SELECT b.restaurant_id, day, s FROM b JOIN days USING (restaurant_id) WHERE s >= day AND s < day + INTERVAL 1 DAY),
+n AS (SELECT t.restaurant_id, day, moment, count(b.s) AS tables, coalesce(sum(guests), 0) AS guests
+      FROM t LEFT JOIN b ON b.restaurant_id = t.restaurant_id AND s <= moment AND moment < e GROUP BY ALL)
+SELECT restaurant_id, CAST(day AS DATE) AS day, max(tables) AS peak_tables,
+       timezone('UTC', min(moment) FILTER (WHERE tables = m)) AS peak_at, max(guests) AS peak_guests
+FROM (SELECT *, max(tables) OVER (PARTITION BY restaurant_id, day) AS m FROM n) GROUP BY restaurant_id, day
+"""

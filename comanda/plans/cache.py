@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from comanda.functions.keys import user_cache_key
 from comanda.operators import cache, mutations
-from comanda.plans.changes import DELETE_USERS_SQL, UPDATE_USERS_SQL
+from comanda.plans.changes import DELETE_USERS_SQL, UPDATE_USERS_SQL, apply_operator
 from comanda.session import run_dir, table_path
+from comanda.sources.schemas import ENTITY_TABLES
 from comanda.sources.store import commit_parts, stored_part, write_and_read, write_part
 from comanda.sources.tables import read_requests, read_table
+from comanda.streaming import jobs as streams
 
 PROFILE_ROUTE = "GET /auth/me"
 
@@ -99,15 +102,34 @@ def invalidate_cache_entries(spark: SparkSession, root: str) -> DataFrame:
 
     A deletion names the deleted account (not the acting admin).
     """
-    users = read_table(spark, root, "app_users")
-    upd = mutations.update_users(users, read_requests(spark, root, "PUT /auth/update"))
-    dele = mutations.delete_users(users, read_table(spark, root, "reservations"), read_table(spark, root, "food_orders"),
-                                  read_table(spark, root, "restaurants"),
-                                  read_requests(spark, root, "DELETE /auth/delete/:id"))
-    new = upd.extras["cache_entries"].unionByName(dele.extras["cache_entries"])
+    done = _account_changes(spark, root, read_table(spark, root, "api_requests"))
+    new = done[0].extras["cache_entries"].unionByName(done[1].extras["cache_entries"])
     return _append_entries(spark, root, new, "invalidate_cache_entries")
 
 
+def _account_changes(spark: SparkSession, root: str, requests: DataFrame) -> list[mutations.Mutation]:
+    """Changes and deletions of stored accounts by ``requests``."""
+    tables = {t: read_table(spark, root, t) for t in ENTITY_TABLES}
+    return [apply_operator(name, tables, requests) for name in ("update_users", "delete_users")]
+
+
+def outdated_profile_reads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For each accepted account change, the profile reads that the cache still answered from before it.
+
+    Requests and cache entries are read as streams, late ones included, and kept at ``out``. A call
+    with the ``out`` of an earlier one reads only what is new and counts it with the rest.
+    """
+    out = out or run_dir(spark, "outdated_profile_reads")
+    streams.start_ingest(spark, streams.log_glob(root), out)
+    streams.start_cache_log(spark, table_path(root, "cache_entries") + "*", out)
+    requests, entries = streams.ingested_requests(spark, out), streams.stored_cache_log(spark, out)
+    made = [m.outcomes.filter("status_code = 200").select("request_id", F.col("entity_id").alias("user_id"))
+            for m in _account_changes(spark, root, requests)]
+    changes = made[0].unionByName(made[1]).join(requests.select("request_id", F.col("request_ts").alias("changed_at")), "request_id")
+    return cache.outdated_reads(changes.withColumn("key", user_cache_key("user_id")), requests.filter(F.col("route") == PROFILE_ROUTE),
+                                entries).drop("key")
+
+
 INVALIDATE_CACHE_ENTRIES_SQL = f"""
 WITH u AS ({UPDATE_USERS_SQL}), d AS ({DELETE_USERS_SQL}),
 r AS (SELECT DISTINCT ON (request_id) request_id, request_ts FROM api_requests)
@@ -119,6 +141,19 @@ FROM d JOIN r USING (request_id) WHERE d.status_code = 200
 """
 
 
+OUTDATED_PROFILE_READS_SQL = f"""
+WITH c AS (SELECT request_id, key, written_at AS changed_at FROM ({INVALIDATE_CACHE_ENTRIES_SQL})),
+o AS (SELECT request_id, entity_id AS user_id FROM ({UPDATE_USERS_SQL}) WHERE status_code = 200
+      UNION ALL SELECT request_id, entity_id FROM ({DELETE_USERS_SQL}) WHERE status_code = 200),
+r AS (SELECT DISTINCT ON (request_id) request_id, request_ts FROM api_requests),
+l AS (SELECT l.key, r.request_ts, (SELECT max(e.written_at) FROM cache_entries e WHERE e.key = l.key AND e.written_at <= r.request_ts) AS written_at
+      FROM ({CACHE_LOOKUP_UNEXPIRED_SQL}) l JOIN r USING (request_id) WHERE source = 'cache')
+SELECT c.request_id, o.user_id, c.changed_at, count(l.key) AS outdated_reads, max(l.request_ts) AS last_read
+FROM c JOIN o USING (request_id) LEFT JOIN l ON l.key = c.key AND l.written_at < c.changed_at AND l.request_ts >= c.changed_at
+GROUP BY ALL
+"""
+
+
 def compact_cache_entries(spark: SparkSession, root: str, at=None) -> DataFrame:
     """The live entry of every key at ``at`` (default: the log's latest write)."""
     entries = read_table(spark, root, "cache_entries")

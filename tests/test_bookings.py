@@ -1,7 +1,10 @@
 """Booking jobs against their SQL statements, on the small and the odd tables."""
 
+import datetime as dt
+
 import pytest
 
+from comanda.operators import availability
 from comanda.plans import bookings
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, sf_dir
@@ -17,6 +20,8 @@ CASES = [
     (bookings.double_bookings, bookings.DOUBLE_BOOKINGS_SQL),
     (bookings.repeat_diners, bookings.REPEAT_DINERS_SQL),
     (bookings.availability_conversion, bookings.AVAILABILITY_CONVERSION_SQL),
+    (bookings.import_reservation_docs, bookings.IMPORT_RESERVATION_DOCS_SQL),
+    (bookings.peak_tables_in_use, bookings.PEAK_TABLES_IN_USE_SQL),
     (bookings.cancellation_rate, bookings.CANCELLATION_RATE_SQL),
 ]
 
@@ -26,3 +31,43 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     root = sf_dir(folder)
     assert_same_rows(job(spark, root), duck_views(root), sql)
+
+
+def _booked(spark, *rows):
+    """Made-up bookings as (id, user, restaurant, hour on the first of March, guests)."""
+    start = dt.datetime(2025, 3, 1)
+    return spark.createDataFrame([(i, u, r, start + dt.timedelta(hours=h), g) for i, u, r, h, g in rows],
+                                 "id string, user_id string, restaurant_id string, date timestamp, guests int")
+
+
+def test_double_bookings_are_found(spark):
+    table = _booked(spark, ("a", "u1", "r1", 20, 2), ("b", "u1", "r1", 20, 3), ("b", "u1", "r1", 20, 3), ("c", "u1", "r1", 21, 2), ("d", "u2", "r1", 20, 2))
+    assert [(r.user_id, r.bookings, r.guests, r.ids) for r in availability.double_bookings(table).collect()] == [("u1", 2, 5, ["a", "b"])]
+
+
+def test_a_check_followed_by_a_booking_counts_as_converted(spark):
+    t = lambda minutes: dt.datetime(2025, 3, 1, 12) + dt.timedelta(minutes=minutes)
+    slot = dt.datetime(2025, 3, 2, 20)
+    checks = spark.createDataFrame([("u1", "r1", slot, t(0), True), ("u1", "r1", slot, t(-90), False), ("u2", "r1", slot, t(0), True)],
+                                   "actor_id string, restaurant_id string, date timestamp, request_ts timestamp, available boolean")
+    made = spark.createDataFrame([("u1", "r1", slot, t(30))], "actor_id string, restaurant_id string, date timestamp, request_ts timestamp")
+    assert [(r.checks, r.full_checks, r.converted) for r in availability.check_conversion(checks, made).collect()] == [(3, 1, 1)]
+
+
+def test_tables_in_use_over_midnight_and_at_the_moment_of_leaving(spark):
+    table = _booked(spark, ("a", "u", "r1", 18, 2), ("b", "u", "r1", 20, 5), ("c", "u", "r1", 23, 0), ("d", "u", "r1", 23.5, 4), ("e", "u", "r1", 46, 1), ("a", "u", "r1", 18, 2))
+    got = sorted((r.day.day, r.peak_tables, r.peak_at.day, r.peak_at.hour, r.peak_at.minute, r.peak_guests) for r in availability.tables_in_use(table).collect())
+    assert got == [(1, 2, 1, 23, 30, 5), (2, 2, 2, 0, 0, 4)]
+
+
+def test_importing_twice_adds_nothing(spark, tmp_path):
+    from comanda.sources.store import read_current
+    root, store = sf_dir("sf0.001"), str(tmp_path / "store")
+    rows = lambda: sorted(map(str, read_current(spark, store, "reservations").collect()))
+    count = lambda df: {r.outcome: r["count"] for r in df.groupBy("outcome").count().collect()}
+    first = count(bookings.import_reservation_docs(spark, root, store))
+    after, stored = rows(), sorted(map(str, spark.read.parquet(f"{root}/reservations.parquet").collect()))
+    assert first["appended"] > 0 and len(after) == len(stored) + first["appended"] and not set(stored) - set(after)
+    second = count(bookings.import_reservation_docs(spark, root, store))
+    assert rows() == after and "appended" not in second
+    assert second["stored"] == first.get("stored", 0) + first["appended"]

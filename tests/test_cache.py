@@ -15,6 +15,7 @@ CASES = [
     (cache.cache_hit_rate, cache.CACHE_HIT_RATE_SQL),
     (cache.invalidate_cache_entries, cache.INVALIDATE_CACHE_ENTRIES_SQL),
     (cache.compact_cache_entries, cache.COMPACT_CACHE_ENTRIES_SQL),
+    (cache.outdated_profile_reads, cache.OUTDATED_PROFILE_READS_SQL),
     (cache.stale_cache_entries, cache.STALE_CACHE_ENTRIES_SQL),
 ]
 
