@@ -35,11 +35,13 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates (five-word shingles, similarity 0.8)."""
+    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("key")]
     firsts = similar_documents(docs).filter("is_first").select(
-        F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_key"))
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_key": F.xxhash64("text")})
+        F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("text_key").alias("key"))
+    # Documents travel as one column, so that theirs may have any names.
+    whole = docs.select(F.struct(*docs.columns).alias("document"), *row)
     # A row that occurs several times has one id and text, so it would pass as often.
-    return keyed.join(firsts, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).drop("_id", "_key")
+    return whole.join(firsts, ["id", "key"], "left_semi").dropDuplicates(["id", "key"]).select("document.*")
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

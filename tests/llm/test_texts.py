@@ -201,14 +201,21 @@ def test_tags_match_their_own_kind():
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
-    rows = [(i, t, "xx", "s", 0) for i, t in documents()]
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(i, t, "xx", "s", 0, f"{i}", 7) for i, t in documents()]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _id string, key int"
     frame(spark, rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
     docs = frame(spark, rows, schema)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "_id", "key"], name
     kept = {r.doc_id for r in docs.collect()}
     assert {*range(4, 12), 40, 41, 42, 43} <= kept and not kept & {60, 61, 62, 64, 65, 67}
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == kept
+
+
+def test_pipeline_without_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
