@@ -340,3 +340,18 @@ def test_an_owner_deleted_earlier_no_longer_owns(spark):
     reqs = _reqs(spark, "PUT /restaurants/:id", ("a", 4, "u1", "client", {"path_id": "r1", "name": "B"}),
                  ("b", 6, "u1", "client", {"path_id": "r1", "name": "C"}))
     assert _status(mutations.update_restaurants(rest, reqs, removed=removed).outcomes) == {"a": 200, "b": 403}
+
+
+def test_dishes_with_the_same_name_are_found(spark):
+    from comanda.operators.quality import duplicate_dishes
+    # Made-up dishes: two spellings of one name in one restaurant, the same name elsewhere, and one without a name.
+    rows = [("m1", "Casado  Típico", "r1", "5.00"), ("m2", " casado típico", "r1", "6.00"), ("m3", "Casado Típico", "r2", "5.00"), ("m4", None, "r1", "1.00")]
+    menus = _df(spark, schemas.MENUS, [(i, n, None, Decimal(p), r, T0, T0) for i, n, r, p in rows])
+    assert [(r.restaurant_id, r.dishes, r.ids, r.distinct_prices) for r in duplicate_dishes(menus).collect()] == [("r1", 2, ["m1", "m2"], 2)]
+
+
+def test_an_account_may_send_an_email_again_that_it_set_itself(spark):
+    users = _users(spark, ("u1", "Ana", "ana@example.com", "client"), ("u2", "Bo", "bo@example.com", "client"))
+    reqs = _reqs(spark, "PUT /auth/update", ("a", 1, "u1", "client", {"email": "new@example.com"}), ("b", 2, "u1", "client", {"email": "new@example.com"}),
+                 ("c", 3, "u2", "client", {"email": "new@example.com"}))
+    assert _status(mutations.update_users(users, reqs).outcomes) == {"a": 200, "b": 200, "c": 500}
