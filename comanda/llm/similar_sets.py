@@ -10,6 +10,7 @@ are verified on the whole texts, so the result is exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,11 @@ MOST_COUNTED = 127
 #: Texts are looked up by a table of this many bits (a power of two) before they are moved.
 LOOKUP_BITS = 24
 
+#: Signatures of more nodes than this are split by set size before their nodes are compared.
+MANY_NODES = 64
+#: Common signatures of a pair are looked for among this many of each node's, so that one of them makes the pair.
+EARLIEST = 16
+
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
@@ -164,6 +170,28 @@ def _may_link(percent: int) -> Column:
             & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
 
+def _across(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that share a signature and can be similar enough.
+
+    ``nodes`` has node, component, n, bitmap and found, the sorted array of
+    (signature, many). Two texts with a common passage share many signatures; the
+    pair is made at the smallest one, as far as the first signatures of both tell.
+    Where a signature has many nodes, each meets only those of its own size level
+    and the next ones, since similar sets differ by at most one level.
+    """
+    many = F.col("many") > MANY_NODES
+    level = F.floor(F.log("n") / (1.001 * math.log(100 / percent))) if percent < 100 else F.col("n")
+    rows = nodes.select("node", "component", "n", "bitmap", F.slice("found.signature", 1, EARLIEST).alias("early"), F.inline("found"))
+    one, other = (rows.select("signature", levels.alias("level"), *(
+        F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "bitmap", "early"))) for x, levels in (
+            ("a", F.explode(F.when(many, F.array(level - 1, level, level + 1)).otherwise(F.array(F.lit(0).cast("long"))))),
+            ("b", F.when(many, level).otherwise(F.lit(0)))))
+    first = F.coalesce(F.array_min(F.array_intersect("early_a", "early_b")), one["signature"]) >= one["signature"]
+    return one.join(other, (one["signature"] == other["signature"]) & (one["level"] == other["level"])
+                    & F.expr("component_a < component_b") & _may_link(percent) & first).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def _possibly_in(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """All rows of ``docs`` whose id and key occur in ``rows``, and few others while these are few.
 
@@ -256,15 +284,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     alike = alike.groupBy("first", "n", "nodes").agg(F.min("signature").alias("signature")).select("signature")
     labelled = shared.join(alike, "signature", "left_semi").join(member, "node", "left").select(
         "signature", "node", F.coalesce("component", "node").alias("component"))
-    mixed = labelled.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter(
-        "x <> y").select("signature")
-    labelled = write_and_read(spark, labelled.join(mixed, "signature", "left_semi").join(marks, "node"),
-                              f"{folder}/labelled")
-    one, other = (labelled.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "bitmap")))
-                  for x in "ab")
-    across = one.join(other, (one["signature"] == other["signature"]) & F.expr("component_a < component_b")
-                      & _may_link(percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = _verified(across, sets, docs, size, percent, f"{folder}/more")
+    mixed = labelled.groupBy("signature").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("many")).filter("x <> y")
+    labelled = labelled.join(mixed.select("signature", "many"), "signature").groupBy("node", "component").agg(
+        F.array_sort(F.collect_list(F.struct("signature", "many"))).alias("found"))
+    labelled = write_and_read(spark, labelled.join(marks, "node"), f"{folder}/labelled")
+    more = _verified(_across(labelled, percent), sets, docs, size, percent, f"{folder}/more")
     member = components(links.unionByName(more))
 
     rows = sets.select("row", "doc_id", "text_key", "n_shingles", "mark").join(nodes, "mark", "left")
