@@ -27,6 +27,8 @@ MARKUP = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>"""
     r"|<[!?/][^>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that hold other blocks and can be the place of the main text.
@@ -35,10 +37,12 @@ CONTAINERS = frozenset("html body main article section div td center blockquote
 ASIDES = frozenset("head nav header footer aside form button select menu dialog".split())
 #: Words in classes, ids and roles of elements that aren't main text.
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement sponsor sponsored promo banner popup cookie cookies consent notice alert nav "
+    "ad ads adsbygoogle advert advertisement sponsor sponsored promo banner popup cookie cookies consent notice alert nav "
     "navigation navbar menu breadcrumb breadcrumbs sidebar side aside header masthead footer foot comment comments "
     "disqus respond reply replies related recommended share sharing social subscribe newsletter signup login search "
     "widget pagination pager".split())
+#: Words that mark adverts inside a line of text too, where the others have more meanings.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement sponsor sponsored promo".split())
 #: First words of names that tell how an element looks or what it lacks, as has-sidebar and no-comments.
 MODIFIERS = frozenset("has have no not non without with hide hidden show is".split())
 #: Words that tell of readers' texts, which can be longer than the main text.
@@ -72,6 +76,7 @@ def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
     pending: list[str] = []
     doubtful: set[int] = set()  # containers that are aside unless they hold most of the text
     link = linked = at = 0
+    unseen, nested, depth_at = "", 0, 0  # the inline element whose text is left out, those of its kind in it, and where it began
 
     def flush() -> None:
         nonlocal linked
@@ -82,11 +87,16 @@ def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
         linked = 0
 
     for m in MARKUP.finditer(page):
-        if m.start() > at:
+        if m.start() > at and not unseen:
             pending.append(page[at:m.start()])
             linked += link * (m.start() - at)
         at = m.end()
         tag = (m[3] or "").lower()
+        if unseen and tag == unseen:
+            nested += -1 if m[2] else 1
+            unseen = unseen if nested else ""
+        elif tag and not unseen and not m[2] and m[4] and tag not in BLOCKS and tag not in VOID and _left_out(m[4]):
+            unseen, nested, depth_at = tag, 1, len(stack)
         if tag == "a":
             link = 0 if m[2] else 1
         elif tag == "br":
@@ -99,19 +109,23 @@ def parse(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
                 depth = _open(stack, (tag,) if m[2] else ENDS[tag], tag in ENDS)
                 if depth:
                     del stack[depth:]
+                    if len(stack) < depth_at:
+                        unseen = ""  # it can't go on after the block around it
             if m[2] or tag in VOID:
                 continue
-            if tag in CONTAINERS or tag in ASIDES or NAMES.search(m[4]):
+            hidden = _hidden(m[4])
+            if tag in CONTAINERS or tag in ASIDES or hidden or NAMES.search(m[4]):
                 parent = stack[-1][1]
                 named = 0 if tag in ("html", "body") else _named_aside(m[4])
                 aside = containers[parent].aside or tag in ASIDES or named == 2
-                if named == 1 and not aside:
+                if (named == 1 or hidden) and not aside:
                     doubtful.add(len(containers))
                 containers.append(Container(tag, f"{containers[parent].path}/{tag}{_classes(m[4])}", parent, aside))
                 stack.append((tag, len(containers) - 1))
             else:
                 stack.append((tag, stack[-1][1]))  # so that its end doesn't close an outer element
-    pending.append(page[at:])
+    if not unseen:
+        pending.append(page[at:])
     flush()
     return _without_doubt(containers, blocks, doubtful) if doubtful else containers, blocks
 
@@ -129,6 +143,19 @@ def _open(stack: list[tuple[str, int]], tags: tuple[str, ...], inside: bool) ->
     return found
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element isn't shown, by its own attributes."""
+    return ("hidden" in attributes.lower() or "none" in attributes.lower()) and any(
+        name.lower() == "hidden" or name.lower() == "style" and UNSEEN.search(value)
+        for name, value in ATTRIBUTE.findall(attributes))
+
+
+def _left_out(attributes: str) -> bool:
+    """Whether an element inside a line of text is an advert or isn't shown."""
+    names = " ".join(x for n in NAMES.findall(attributes) for x in n).lower().split()
+    return not ADVERT_WORDS.isdisjoint(names) or _hidden(attributes)
+
+
 def _named_aside(attributes: str) -> int:
     """Whether the classes, ids and roles of an element say that it isn't main text: 2 yes, 1 perhaps, 0 no.
 

@@ -191,6 +191,17 @@ def test_names_of_a_wrapper_do_not_hide_the_text():
         assert text_at(page, []) == ("body text " * 9).strip(), name
 
 
+def test_hidden_elements_and_adverts_in_a_line_are_left_out():
+    """The adverts are made up for the test."""
+    body = "The council met to discuss the new bridge over the river. " * 3
+    page = f"""<body><article><p>{body}<span class=sponsored>Buy <span>this</span> now</span> More.</p>
+        <div hidden>secret</div><div style="color:red; display: none">gone</div><p hidden>also gone</p>
+        <ins class="adsbygoogle"><div>A boxed advert</div></ins><p class="is hidden not">Shown.</p>
+        <p>Open <span class=ad>advert</p><p>The <span class="comment">last</span> line.</p></article></body>"""
+    assert text_at(page, []) == f"{body}More.\nShown.\nOpen\nThe last line."
+    assert text_at(f"<body><div style='display:none'><p>{body}</p></div></body>", []) == body.strip()
+
+
 def test_tags_match_their_own_kind():
     """Made-up pages with elements of their own names, and with lists in the comments of readers."""
     assert text_at("<p>One</p><svg-icon name=x></svg-icon><template-card>Two</template-card><svg width=1 /><p>Three</p>", []) == "One\nTwo\nThree"
