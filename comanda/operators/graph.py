@@ -70,51 +70,60 @@ def pagerank(spark: SparkSession, edges: DataFrame, work: str, damping: float =
     ``max_iter`` rounds. Returns ``kind, node_id, score``.
     """
     edges = _stored(spark, edges, f"{work}/edges")
-    deg_u = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("du"))
-    deg_r = edges.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("dr"))
-    e = _stored(spark, edges.join(deg_u, "user_id").join(deg_r, "restaurant_id"), f"{work}/weighted")
-    n_nodes = deg_u.count() + deg_r.count()
+    # Nodes are numbered, since every round moves their keys.
+    number = F.monotonically_increasing_id()
+    users = _stored(spark, edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("du")).withColumn("u", number), f"{work}/users")
+    venues = _stored(spark, edges.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("dr")).withColumn("r", number), f"{work}/venues")
+    e = _stored(spark, edges.join(users, "user_id").join(venues, "restaurant_id").select("u", "r", "du", "dr"), f"{work}/weighted")
+    # The edges are dealt once by each end and kept; a round only moves scores.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_user = e.select("u", "r", "du").repartition(tasks, "u").persist()
+    by_venue = e.select("u", "r", "dr").repartition(tasks, "r").persist()
+    n_nodes = users.count() + venues.count()
     base = (1.0 - damping) / n_nodes
-    ranks_u = deg_u.select("user_id", F.lit(1.0 / n_nodes).alias("ru"))
-    ranks_r = deg_r.select("restaurant_id", F.lit(1.0 / n_nodes).alias("rr"))
+    ranks_u = users.select("u", F.lit(1.0 / n_nodes).alias("ru"))
+    ranks_r = venues.select("r", F.lit(1.0 / n_nodes).alias("rr"))
 
     def step(ru: DataFrame, rr: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Gauss-Seidel order: users are updated from the restaurants' new
         # scores, which reaches the same fixed point in about half the rounds.
-        to_r = (e.join(ru, "user_id").groupBy("restaurant_id")
+        to_r = (by_user.join(ru, "u").groupBy("r")
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("ru") / F.col("du"))).alias("rr")))
-        to_u = (e.join(to_r, "restaurant_id").groupBy("user_id")
+        to_u = (by_venue.join(to_r, "r").groupBy("u")
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rr") / F.col("dr"))).alias("ru")))
         return to_u, to_r
 
     def store(ru: DataFrame, rr: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
         # Both kinds go into one table, so a round is computed and written once.
-        both = (ru.select(F.lit("u").alias("kind"), F.col("user_id").alias("node"), F.col("ru").alias("score"))
-                .unionByName(rr.select(F.lit("r").alias("kind"), F.col("restaurant_id").alias("node"),
+        both = (ru.select(F.lit("u").alias("kind"), F.col("u").alias("node"), F.col("ru").alias("score"))
+                .unionByName(rr.select(F.lit("r").alias("kind"), F.col("r").alias("node"),
                                        F.col("rr").alias("score"))))
         stored = _stored(spark, both, path)
-        return (stored.filter(F.col("kind") == "u").select(F.col("node").alias("user_id"), F.col("score").alias("ru")),
-                stored.filter(F.col("kind") == "r").select(F.col("node").alias("restaurant_id"),
-                                                           F.col("score").alias("rr")))
+        return (stored.filter(F.col("kind") == "u").select(F.col("node").alias("u"), F.col("score").alias("ru")),
+                stored.filter(F.col("kind") == "r").select(F.col("node").alias("r"), F.col("score").alias("rr")))
 
     it = 0
-    while it < max_iter:
-        for _ in range(CHECK_EVERY - 1):
-            ranks_u, ranks_r = step(ranks_u, ranks_r)
+    try:
+        while it < max_iter:
+            for _ in range(CHECK_EVERY - 1):
+                ranks_u, ranks_r = step(ranks_u, ranks_r)
+                it += 1
+            prev_u, prev_r = store(ranks_u, ranks_r, f"{work}/ranks/{it}")
+            ranks_u, ranks_r = store(*step(prev_u, prev_r), f"{work}/ranks/{it + 1}")
             it += 1
-        prev_u, prev_r = store(ranks_u, ranks_r, f"{work}/ranks/{it}")
-        ranks_u, ranks_r = store(*step(prev_u, prev_r), f"{work}/ranks/{it + 1}")
-        it += 1
-        du = ranks_u.join(prev_u.withColumnRenamed("ru", "old"), "user_id") \
-            .select(F.abs(F.col("ru") - F.col("old")).alias("d"))
-        dr = ranks_r.join(prev_r.withColumnRenamed("rr", "old"), "restaurant_id") \
-            .select(F.abs(F.col("rr") - F.col("old")).alias("d"))
-        delta = du.unionByName(dr).agg(F.max("d")).first()[0]
-        if delta is None or delta <= tol:
-            break
-    else:
-        raise RuntimeError(f"scores still change by {delta} after {it} rounds")
-    return (ranks_r.select(F.lit("restaurant").alias("kind"), F.col("restaurant_id").alias("node_id"),
-                           F.col("rr").alias("score"))
-            .unionByName(ranks_u.select(F.lit("user").alias("kind"), F.col("user_id").alias("node_id"),
-                                        F.col("ru").alias("score"))))
+            du = ranks_u.join(prev_u.withColumnRenamed("ru", "old"), "u") \
+                .select(F.abs(F.col("ru") - F.col("old")).alias("d"))
+            dr = ranks_r.join(prev_r.withColumnRenamed("rr", "old"), "r") \
+                .select(F.abs(F.col("rr") - F.col("old")).alias("d"))
+            delta = du.unionByName(dr).agg(F.max("d")).first()[0]
+            if delta is None or delta <= tol:
+                break
+        else:
+            raise RuntimeError(f"scores still change by {delta} after {it} rounds")
+    finally:
+        by_user.unpersist()
+        by_venue.unpersist()
+    return (ranks_r.join(venues, "r").select(F.lit("restaurant").alias("kind"), F.col("restaurant_id").alias("node_id"),
+                                             F.col("rr").alias("score"))
+            .unionByName(ranks_u.join(users, "u").select(F.lit("user").alias("kind"), F.col("user_id").alias("node_id"),
+                                                         F.col("ru").alias("score"))))
