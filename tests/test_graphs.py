@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 
+from comanda.operators import graph
 from comanda.plans import graphs
 from tests.conftest import sf_dir
 
@@ -68,3 +69,11 @@ def test_restaurant_rank_matches_power_iteration(spark):
     assert set(got) == set(rests)
     for r in rests:
         assert abs(got[r] - x[idx[("r", r)]]) < 1e-8
+
+
+def test_rounds_store_scores_by_number_and_not_by_name(spark, tmp_path):
+    """Made-up accounts and restaurants with long ids, which every round would have to move."""
+    edges = spark.createDataFrame([(f"u{i}" * 300, f"r{i * j % 7}" * 300) for i in range(40) for j in (1, 2)], "user_id string, restaurant_id string").distinct()
+    ranks = {r.node_id: r.score for r in graph.pagerank(spark, edges, str(tmp_path)).collect()}
+    assert set(ranks) == {x for e in edges.collect() for x in e} and abs(sum(ranks.values()) - 1) < 1e-8
+    assert all(kind != "string" for name, kind in spark.read.parquet(f"{tmp_path}/ranks/*").dtypes if name != "kind")
