@@ -10,10 +10,10 @@ are those that comparing all vectors in double precision finds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -23,6 +23,8 @@ from comanda.sources.store import write_and_read
 
 #: Vectors in a tile, about.
 TILE = 2048
+#: Tiles that a task compares with one other tile, at most about.
+TILES_AT_ONCE = 16
 #: Allowance for rounding in the double-precision bounds themselves.
 ROUNDING = 1e-9
 
@@ -42,56 +44,71 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, scale, np.sqrt(((units - whole * scale[:, None]) ** 2).sum(axis=1))
 
 
-def linked(a: pa.Table, b: pa.Table, cosine: float) -> np.ndarray:
+class Tile(NamedTuple):
+    """Different vectors of one length: their rows, how many copies each has, unit vectors and rounded ones."""
+
+    node: np.ndarray
+    copies: np.ndarray
+    vector: np.ndarray
+    whole: np.ndarray
+    scale: np.ndarray
+    error: np.ndarray
+
+
+def _packed(table: pa.Table) -> pa.Table:
+    """The vectors of one tile as a single row."""
+    vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(table.num_rows, -1)
+    units = unit(vectors)
+    whole, scale, error = quantised(vectors)
+    columns = (table["node"].to_numpy(), table["copies"].to_numpy(), units, whole, scale, error)
+    return pa.table({"size": table["size"][:1], "tile": table["tile"][:1]} | {
+        name: pa.array([x.tobytes()], pa.binary()) for name, x in zip(Tile._fields, columns, strict=True)})
+
+
+def _unpacked(row: dict, side: str) -> Tile:
+    kinds = (np.int64, np.int64, np.float64, np.int8, np.float64, np.float64)
+    tile = Tile(*(np.frombuffer(row[f"{name}_{side}"], kind) for name, kind in zip(Tile._fields, kinds, strict=True)))
+    return tile._replace(vector=tile.vector.reshape(len(tile.node), -1), whole=tile.whole.reshape(len(tile.node), -1))
+
+
+def linked(a: Tile, b: Tile, cosine: float) -> np.ndarray:
     """Which rows of one tile are linked with which rows of another.
 
     For unit vectors u = x + e and v = y + f, with x and y the rounded ones, u.v
     differs from x.y by at most |e| + |f| |x|, and |x| is at most 1 + |e|.
     """
-
-    def columns(t: pa.Table) -> tuple[np.ndarray, ...]:
-        raw = [np.frombuffer(b"".join(t[c].to_pylist()), kind).reshape(t.num_rows, -1)
-               for c, kind in (("whole", np.int8), ("vector", np.float64))]
-        return raw[0].astype(np.float64 if raw[0].shape[1] > 1000 else np.float32), raw[1], t["scale"].to_numpy(), \
-            t["error"].to_numpy()
-
-    (whole_a, full_a, scale_a, error_a), (whole_b, full_b, scale_b, error_b) = columns(a), columns(b)
-    found = np.empty((len(full_a), len(full_b)), bool)
-    for i in range(0, len(full_a), 256):  # products of integers this small are exact in floating point
+    exact = np.float64 if a.whole.shape[1] > 1000 else np.float32
+    whole_a, whole_b = a.whole.astype(exact), b.whole.astype(exact)
+    found = np.empty((len(a.node), len(b.node)), bool)
+    for i in range(0, len(a.node), 256):  # products of integers this small are exact in floating point
         s = slice(i, i + 256)
-        about = (whole_a[s] @ whole_b.T) * scale_a[s, None] * scale_b
-        error = error_a[s, None] + error_b * (1 + error_a[s, None]) + ROUNDING
+        about = (whole_a[s] @ whole_b.T) * a.scale[s, None] * b.scale
+        error = a.error[s, None] + b.error * (1 + a.error[s, None]) + ROUNDING
         found[s] = about - error >= cosine
         x, y = np.nonzero(~found[s] & (about + error >= cosine))
         for j in range(0, len(x), 4096):
             p, q = x[j:j + 4096], y[j:j + 4096]
-            found[i + p, q] = np.einsum("ij,ij->i", full_a[i + p], full_b[q]) >= cosine
+            found[i + p, q] = np.einsum("ij,ij->i", a.vector[i + p], b.vector[q]) >= cosine
     return found
 
 
-def _tile_links(table: pa.Table, cosine: float) -> pa.Table:
-    """For each vector that is linked within a pair of tiles: its links, and the first vector it is connected with.
+def _tile_links(a: Tile, b: Tile | None, cosine: float) -> pa.RecordBatch:
+    """For each vector that is linked within a pair of tiles, or within ``a`` alone: its links, and the first vector it is connected with.
 
     Labels spread along links until nothing changes, so a group of thousands of
     vectors gives one row for each of them and not one for each link.
     """
-    left = table.filter(pc.equal(table["side"], 0))
-    right = table.filter(pc.equal(table["side"], 1))
-    same = not right.num_rows and bool(left.num_rows) and left["tile"][0] == left["other"][0]
-    if same:
-        found = linked(left, left, cosine)
+    if b is None:
+        found = linked(a, a, cosine)
         np.fill_diagonal(found, False)
-        nodes, weight = left["node"].to_numpy(), left["copies"].to_numpy()
-    elif left.num_rows and right.num_rows:
-        part = linked(left, right, cosine)
+        nodes, weight = a.node, a.copies
+    else:
+        part = linked(a, b, cosine)
         used_a, used_b = part.any(axis=1), part.any(axis=0)
         part = part[used_a][:, used_b]
         found = np.zeros((sum(part.shape),) * 2, bool)
         found[:len(part), len(part):], found[len(part):, :len(part)] = part, part.T
-        nodes, weight = (np.concatenate([t[c].to_numpy()[u] for t, u in ((left, used_a), (right, used_b))])
-                         for c in ("node", "copies"))
-    else:
-        found, nodes, weight = np.zeros((0, 0), bool), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        nodes, weight = np.concatenate([a.node[used_a], b.node[used_b]]), np.concatenate([a.copies[used_a], b.copies[used_b]])
     used = found.any(axis=1)
     found, nodes, weight = found[used][:, used], nodes[used], weight[used]
     label = nodes.copy()
@@ -100,7 +117,7 @@ def _tile_links(table: pa.Table, cosine: float) -> pa.Table:
         if (low == label).all():
             break
         label = low
-    return pa.table({"node": nodes, "links": found @ weight, "first": label})
+    return pa.RecordBatch.from_pydict({"node": nodes, "links": found @ weight, "first": label})
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = TILE) -> DataFrame:
@@ -114,8 +131,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = TILE)
     are never linked. Empty input gives no rows.
 
     Equal vectors are compared once and counted as often as they occur. Tiles
-    hold about ``tile`` different vectors, dealt by hash, so every task compares
-    two tiles of bounded size.
+    hold about ``tile`` different vectors, dealt by hash, and are compared two at a
+    time. Each tile is stored once, and the tasks that compare it read it from there,
+    so what is kept on disk grows with the vectors and not with the pairs of tiles.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "similar-vectors")
@@ -132,17 +150,11 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = TILE)
                 ["row", "vec_id", "vector"])
             row += len(raw)
 
-    def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.frombuffer(x, np.float64)[None] for x in batch.column("vector").to_pylist()]
-            made = [quantised(x) for x in rows]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("node"), batch.column("copies"), pa.array([x.shape[1] for x in rows], pa.int32()),
-                pa.array([unit(x).tobytes() for x in rows], pa.binary()),
-                pa.array([q.tobytes() for q, _, _ in made], pa.binary()),
-                pa.array([float(s[0]) for _, s, _ in made], pa.float64()),
-                pa.array([float(e[0]) for _, _, e in made], pa.float64())],
-                ["node", "copies", "size", "vector", "whole", "scale", "error"])
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                yield _tile_links(_unpacked(row, "a"), None if row["tile_a"] == row["tile_b"] else _unpacked(row, "b"), cosine)
 
     rows = write_and_read(spark, vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
@@ -151,14 +163,16 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = TILE)
         F.min("row").alias("node"), F.count("*").alias("copies")), f"{folder}/nodes")
 
     tiles = max(1, -(-nodes.count() // tile))
-    dealt = nodes.mapInArrow(
-        quantise, "node long, copies long, size int, vector binary, whole binary, scale double, error double"
-    ).withColumn("own", F.pmod(F.xxhash64("node"), F.lit(tiles)).cast("int"))
-    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).select(
-        "*", F.least("own", "met").alias("tile"), F.greatest("own", "met").alias("other"),
-        (F.col("own") > F.col("met")).cast("int").alias("side")).drop("own", "met")
-    found = write_and_read(spark, met.groupBy("size", "tile", "other").applyInArrow(
-        lambda table: _tile_links(table, cosine), "node long, links long, first long"), f"{folder}/links")
+    kept = ", ".join(f"{name} binary" for name in Tile._fields)
+    packed = write_and_read(spark, nodes.select(
+        "*", F.octet_length("vector").alias("size"), F.pmod(F.xxhash64("node"), F.lit(tiles)).cast("int").alias("tile")
+    ).groupBy("size", "tile").applyInArrow(_packed, f"size int, tile int, {kept}"), f"{folder}/tiles")
+    many = max(1, packed.count())
+    one, other = (packed.repartition(parts).toDF(*(f"{c}_{x}" for c in packed.columns))
+                  for x, parts in (("a", many), ("b", -(-many // TILES_AT_ONCE))))
+    # Without this hint the tiles would be sorted and moved by size, which most often is the same for all.
+    pairs = one.join(other.hint("shuffle_replicate_nl"), F.expr("size_a = size_b and tile_a <= tile_b"))
+    found = write_and_read(spark, pairs.mapInArrow(compare, "node long, links long, first long"), f"{folder}/links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     member = components(found.select(F.col("node").alias("a"), F.col("first").alias("b")))

@@ -11,6 +11,7 @@ import pytest
 from comanda.llm.components import components
 from comanda.llm.repeated_bytes import remove_repeats
 from comanda.llm.similar_sets import describe_sets, similar_documents
+from comanda.llm import similar_vectors as vectors_module
 from comanda.llm.similar_vectors import similar_vectors
 from tests.llm.rows import documents, frame, words
 
@@ -117,3 +118,12 @@ def test_similar_vectors_equal_brute_force(spark):
         got = similar_vectors(frame(spark, vectors + odd, "vec_id long, embedding array<double>"), 0.95, tile).collect()
         assert Counter((r.vec_id, r.n_links, r.component_id) for r in got) == want
     assert similar_vectors(frame(spark, [], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_similar_vectors_store_each_vector_once(spark, tmp_path, monkeypatch):
+    """However many tiles there are, the stored tiles hold every vector once."""
+    monkeypatch.setattr(vectors_module, "run_dir", lambda *_: str(tmp_path))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(120, 8)))]
+    assert similar_vectors(frame(spark, rows, "vec_id long, embedding array<double>"), 0.95, 10).count() == 120
+    tiles = spark.read.parquet(f"{tmp_path}/tiles").collect()
+    assert len(tiles) > 6 and sum(len(t.vector) for t in tiles) == 120 * 8 * 8
