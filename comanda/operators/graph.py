@@ -3,17 +3,14 @@
 Edges are distinct (user, restaurant) pairs. Each iteration is a join of
 the edges with the current node values and a grouped aggregate per node;
 a restaurant with a large share of all edges is aggregated map-side before
-the shuffle. Iterations write their state to the run folder every few
-rounds, which cuts the lineage so a lost executor recomputes at most a few
-rounds.
+the shuffle. Every round writes its state to the run folder, which cuts the
+lineage so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-CHECK_EVERY = 8
-
 
 def bipartite_edges(*links: DataFrame) -> DataFrame:
     """Distinct (user_id, restaurant_id) pairs from tables holding both."""
@@ -66,8 +63,13 @@ def pagerank(spark: SparkSession, edges: DataFrame, work: str, damping: float =
 
     Teleport is uniform over all nodes; every node passes its score equally
     to its neighbours. Iterates until no score changes by more than ``tol``
-    between two rounds (checked every ``CHECK_EVERY`` rounds), and fails if that takes more than
-    ``max_iter`` rounds. Returns ``kind, node_id, score``.
+    between two rounds, and fails if that takes more than ``max_iter``
+    rounds. Returns ``kind, node_id, score``.
+
+    A round passes the restaurants' scores to the users and back. Since the
+    graph is undirected, this map has real eigenvalues between 0 and
+    ``damping`` squared, so Chebyshev steps reach its fixed point in about a
+    third of the rounds that repeating it takes.
     """
     edges = _stored(spark, edges, f"{work}/edges")
     # Nodes are numbered, since every round moves their keys.
@@ -81,49 +83,35 @@ def pagerank(spark: SparkSession, edges: DataFrame, work: str, damping: float =
     by_venue = e.select("u", "r", "dr").repartition(tasks, "r").persist()
     n_nodes = users.count() + venues.count()
     base = (1.0 - damping) / n_nodes
-    ranks_u = users.select("u", F.lit(1.0 / n_nodes).alias("ru"))
-    ranks_r = venues.select("r", F.lit(1.0 / n_nodes).alias("rr"))
-
-    def step(ru: DataFrame, rr: DataFrame) -> tuple[DataFrame, DataFrame]:
-        # Gauss-Seidel order: users are updated from the restaurants' new
-        # scores, which reaches the same fixed point in about half the rounds.
-        to_r = (by_user.join(ru, "u").groupBy("r")
-                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("ru") / F.col("du"))).alias("rr")))
-        to_u = (by_venue.join(to_r, "r").groupBy("u")
-                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rr") / F.col("dr"))).alias("ru")))
-        return to_u, to_r
-
-    def store(ru: DataFrame, rr: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-        # Both kinds go into one table, so a round is computed and written once.
-        both = (ru.select(F.lit("u").alias("kind"), F.col("u").alias("node"), F.col("ru").alias("score"))
-                .unionByName(rr.select(F.lit("r").alias("kind"), F.col("r").alias("node"),
-                                       F.col("rr").alias("score"))))
-        stored = _stored(spark, both, path)
-        return (stored.filter(F.col("kind") == "u").select(F.col("node").alias("u"), F.col("score").alias("ru")),
-                stored.filter(F.col("kind") == "r").select(F.col("node").alias("r"), F.col("score").alias("rr")))
-
-    it = 0
+
+    def to_users(rr: DataFrame) -> DataFrame:
+        return by_venue.join(rr.select("r", "rr"), "r").groupBy("u").agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("rr") / F.col("dr"))).alias("ru"))
+
+    centre = 2 / (2 - damping ** 2)
+    spread = damping ** 2 / (2 - damping ** 2)
+    ranks = venues.select("r", F.lit(1.0 / n_nodes).alias("rr"), F.lit(0.0).alias("old"))
+    weight, delta = 1.0, None
     try:
-        while it < max_iter:
-            for _ in range(CHECK_EVERY - 1):
-                ranks_u, ranks_r = step(ranks_u, ranks_r)
-                it += 1
-            prev_u, prev_r = store(ranks_u, ranks_r, f"{work}/ranks/{it}")
-            ranks_u, ranks_r = store(*step(prev_u, prev_r), f"{work}/ranks/{it + 1}")
-            it += 1
-            du = ranks_u.join(prev_u.withColumnRenamed("ru", "old"), "u") \
-                .select(F.abs(F.col("ru") - F.col("old")).alias("d"))
-            dr = ranks_r.join(prev_r.withColumnRenamed("rr", "old"), "r") \
-                .select(F.abs(F.col("rr") - F.col("old")).alias("d"))
-            delta = du.unionByName(dr).agg(F.max("d")).first()[0]
+        for it in range(1, max_iter + 1):
+            # The next score mixes what the users pass on with the last two scores.
+            passed = by_user.join(to_users(ranks), "u").select("r", (F.lit(weight * centre * damping) * F.col("ru") / F.col("du")).alias("part"),
+                                                               F.lit(None).cast("double").alias("old"))
+            own = ranks.select("r", (F.lit(weight * centre * base) + F.lit(weight * (1 - centre)) * F.col("rr")
+                                     + F.lit(1 - weight) * F.col("old")).alias("part"), F.col("rr").alias("old"))
+            ranks = _stored(spark, passed.unionByName(own).groupBy("r").agg(F.sum("part").alias("rr"), F.max("old").alias("old")),
+                            f"{work}/ranks/{it}")
+            # No user's score changes by more than the restaurants' scores do in all.
+            delta = ranks.agg(F.sum(F.abs(F.col("rr") - F.col("old")))).first()[0]
             if delta is None or delta <= tol:
                 break
+            weight = 1 / (1 - spread ** 2 * weight / (2 if it == 1 else 4))
         else:
-            raise RuntimeError(f"scores still change by {delta} after {it} rounds")
+            raise RuntimeError(f"scores still change by {delta} after {max_iter} rounds")
     finally:
         by_user.unpersist()
         by_venue.unpersist()
-    return (ranks_r.join(venues, "r").select(F.lit("restaurant").alias("kind"), F.col("restaurant_id").alias("node_id"),
-                                             F.col("rr").alias("score"))
-            .unionByName(ranks_u.join(users, "u").select(F.lit("user").alias("kind"), F.col("user_id").alias("node_id"),
-                                                         F.col("ru").alias("score"))))
+    return (ranks.join(venues, "r").select(F.lit("restaurant").alias("kind"), F.col("restaurant_id").alias("node_id"),
+                                           F.col("rr").alias("score"))
+            .unionByName(to_users(ranks).join(users, "u").select(F.lit("user").alias("kind"), F.col("user_id").alias("node_id"),
+                                                                 F.col("ru").alias("score"))))

@@ -77,3 +77,16 @@ def test_rounds_store_scores_by_number_and_not_by_name(spark, tmp_path):
     ranks = {r.node_id: r.score for r in graph.pagerank(spark, edges, str(tmp_path)).collect()}
     assert set(ranks) == {x for e in edges.collect() for x in e} and abs(sum(ranks.values()) - 1) < 1e-8
     assert all(kind != "string" for name, kind in spark.read.parquet(f"{tmp_path}/ranks/*").dtypes if name != "kind")
+
+
+def test_scores_of_a_long_chain_settle_in_few_rounds(spark, tmp_path):
+    """Made-up accounts that each link two neighbouring restaurants, so scores spread slowly."""
+    edges = spark.createDataFrame([(f"u{i}", f"r{i + j}") for i in range(60) for j in (0, 1)], "user_id string, restaurant_id string")
+    ranks = {r.node_id: r.score for r in graph.pagerank(spark, edges, str(tmp_path)).collect()}
+    links = {}
+    for u, r in edges.collect():
+        links.setdefault(u, []).append(r)
+        links.setdefault(r, []).append(u)
+    for node, others in links.items():
+        assert abs(ranks[node] - 0.15 / len(links) - 0.85 * sum(ranks[o] / len(links[o]) for o in others)) < 1e-10
+    assert max(map(int, os.listdir(tmp_path / "ranks"))) <= 25
