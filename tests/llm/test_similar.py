@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from comanda.llm.components import components
+from comanda.llm import repeated_bytes as bytes_module
 from comanda.llm.repeated_bytes import remove_repeats
 from comanda.llm.similar_sets import describe_sets, similar_documents
 from comanda.llm import similar_vectors as vectors_module
@@ -95,6 +96,20 @@ def test_remove_repeats_equals_brute_force(spark, together):
     assert 0 < sum(w[2] for w in want) < sum(w[1] for w in want)
 
 
+@pytest.mark.parametrize("together", [20_000, 1])
+def test_copied_runs_are_one_span_in_each_text(spark, tmp_path, monkeypatch, together):
+    """Copies of a text that also shares strings with others don't multiply these strings."""
+    monkeypatch.setattr(bytes_module, "run_dir", lambda *_: str(tmp_path))
+    notice = " ".join(words(1, 60))
+    rows = [(i, f"{notice} {' '.join(words(2, 40))}") for i in range(30)] + [(100 + i, f"{notice} {' '.join(words(3 + i, 40))}") for i in range(5)]
+    assert remove_repeats(frame(spark, rows), together=together).count() == 35
+    hits, kinds, contexts = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("hits", "kinds", "contexts"))
+    copied = kinds.filter("copies > 1").agg({"copies": "sum"}).first()[0]
+    alone = contexts.filter("not known").agg({"n": "sum"}).first()[0]
+    spans = bytes_module.repeated_spans(hits, kinds, contexts, 200, together)
+    assert contexts.filter("known").count() and copied < spans.count() <= copied + alone
+
+
 def test_remove_repeats_replaces_clashing_columns(spark):
     docs = frame(spark, [(1, "x" * 300, "old")], "doc_id long, text string, kept string")
     assert remove_repeats(docs).columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
