op9_embedding_near_dedup: compare tiles of vectors in single precision

Symptom: Finding near-duplicate embeddings took far more CPU than multiplying the vectors needs.
Evidence: Nine tenths of a tile comparison went into double-precision arrays of scales and error bounds, one value for each pair of vectors; the product itself took 11 of 106 ms.
Fix: Scale the rounded vectors before multiplying, and compare the products with two limits for each row in single precision. Only pairs between the limits are computed again in double precision, so the links stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 266 -> 211 s, shuffle 0.24 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6743 -> 2940 s, shuffle 2.43 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 1.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 0.6 GB of input CPU 227 -> 191 s, shuffle 0.20 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,9 +2,9 @@
 
 Every vector is scaled to unit length and rounded to 8-bit integers, and keeps
 the exact length of what rounding took away. The product of two tiles of
-integers then gives every cosine up to a known error. Only pairs whose error
-leaves the threshold open are computed again in double precision, so the links
-are those that comparing all vectors in double precision finds.
+integers then gives every cosine up to a known error, in single precision. Only
+pairs whose error leaves the threshold open are computed again in double precision,
+so the links are those that comparing all vectors in double precision finds.
 """
 
 from __future__ import annotations
@@ -75,20 +75,24 @@ def linked(a: Tile, b: Tile, cosine: float) -> np.ndarray:
     """Which rows of one tile are linked with which rows of another.
 
     For unit vectors u = x + e and v = y + f, with x and y the rounded ones, u.v
-    differs from x.y by at most |e| + |f| |x|, and |x| is at most 1 + |e|.
+    differs from x.y by at most |e| + |f| |x|, and |x| is at most 1 + |e|. The
+    largest |f| stands for all rows of ``b``, so that each row of ``a`` has one pair
+    of limits, and products are compared with them in single precision as they are.
     """
-    exact = np.float64 if a.whole.shape[1] > 1000 else np.float32
-    whole_a, whole_b = a.whole.astype(exact), b.whole.astype(exact)
+    x, y = ((t.whole * t.scale[:, None]).astype(np.float32) for t in (a, b))
+    # Rounding in single precision changes a product by less than this, since |x| and |y| are at most 2.
+    single = 4 * (x.shape[1] + 4) * np.finfo(np.float32).eps
+    error = (a.error + b.error.max() * (1 + a.error) + single + ROUNDING)[:, None]
+    linked_from, open_from = (cosine + error).astype(np.float32), (cosine - error).astype(np.float32)
     found = np.empty((len(a.node), len(b.node)), bool)
-    for i in range(0, len(a.node), 256):  # products of integers this small are exact in floating point
+    for i in range(0, len(a.node), 256):
         s = slice(i, i + 256)
-        about = (whole_a[s] @ whole_b.T) * a.scale[s, None] * b.scale
-        error = a.error[s, None] + b.error * (1 + a.error[s, None]) + ROUNDING
-        found[s] = about - error >= cosine
-        x, y = np.nonzero(~found[s] & (about + error >= cosine))
-        for j in range(0, len(x), 4096):
-            p, q = x[j:j + 4096], y[j:j + 4096]
-            found[i + p, q] = np.einsum("ij,ij->i", a.vector[i + p], b.vector[q]) >= cosine
+        about = x[s] @ y.T
+        found[s] = about >= linked_from[s]
+        p, q = np.nonzero((about >= open_from[s]) & ~found[s])
+        for j in range(0, len(p), 4096):
+            m, n = i + p[j:j + 4096], q[j:j + 4096]
+            found[m, n] = np.einsum("ij,ij->i", a.vector[m], b.vector[n]) >= cosine
     return found
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -135,6 +136,36 @@ def test_similar_vectors_equal_brute_force(spark):
     assert similar_vectors(frame(spark, [], "vec_id long, embedding array<double>")).count() == 0
 
 
+def tile(vectors: np.ndarray) -> vectors_module.Tile:
+    units, rows = vectors_module.unit(vectors), np.arange(len(vectors))
+    return vectors_module.Tile(rows, np.ones_like(rows), units, *vectors_module.quantised(units))
+
+
+@pytest.mark.parametrize("width", [1, 3, 64, 1500])
+def test_tiles_link_what_double_precision_links(width):
+    """Also for cosines just above and below the threshold, and vectors with one large component."""
+    pick = np.random.default_rng(width)
+    centre = pick.normal(size=width)
+    vectors = centre + pick.normal(size=(300, width)) * np.linspace(0.1, 0.4, 300)[:, None]
+    vectors[::7, 0] *= 1000
+    a, b = tile(vectors[:170]), tile(vectors[170:])
+    cosines = a.vector @ b.vector.T
+    for cosine in (0.95, *np.quantile(cosines, [0.2, 0.5, 0.8]) + 1e-7, *np.quantile(cosines, [0.2, 0.5, 0.8]) - 1e-7):
+        assert (vectors_module.linked(a, b, cosine) == (cosines >= cosine)).all()
+
+
+def test_comparing_tiles_needs_no_double_precision_products():
+    """Unrelated vectors are told apart by single-precision products alone."""
+    pick = np.random.default_rng(5)
+    a, b = (tile(pick.normal(size=(2048, 64))) for _ in range(2))
+    tracemalloc.start()
+    assert not vectors_module.linked(a, b, 0.95).any()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The answers take a byte a pair. Of the products, 256 rows are held at once, with 4 bytes and three flags a pair.
+    assert peak < 2048 * 2048 + 256 * 2048 * 8 + 4 * 2048 * 64 * 8
+
+
 def test_similar_vectors_store_each_vector_once(spark, tmp_path, monkeypatch):
     """However many tiles there are, the stored tiles hold every vector once."""
     monkeypatch.setattr(vectors_module, "run_dir", lambda *_: str(tmp_path))
