outdated_profile_reads: read the request log once and decide account changes once

Symptom: Counting outdated profile reads scanned the kept request log about ten times, for the account changes, their times and the profile reads.
Evidence: 7,766,520 rows were read for 640,000 requests, and the plan had 84 exchanges, many of them the same work for another column.
Fix: Keep the requests of the three routes that matter and the accepted changes before counting, and take both ends of a cached read from one pass over the reads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 532 -> 497 s, shuffle 2.70 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 1.91 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 235 MB; at 6 GB of input CPU 1648 -> 1427 s, shuffle 16.56 -> 13.79 GB, spill 0.00 -> 0.00 GB, read 32.45 -> 11.59 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 534 -> 498 s, shuffle 2.64 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 1.87 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 218 -> 235 MB.

@@ -58,11 +58,14 @@ def outdated_reads(changes: DataFrame, reads: DataFrame, entries: DataFrame) ->
     m = F.col("match")
     cached = _governed(reads, entries).filter(_answers(m)).select(
         "key", F.unix_micros(m["written_at"]).alias("written"), F.unix_micros("request_ts").alias("read"))
-    begun = cached.groupBy("key", F.col("written").alias("at")).agg(F.count("*").alias("open"), F.max("read").alias("last"))
-    ended = cached.groupBy("key", F.col("read").alias("at")).agg((-F.count("*")).alias("open"))
+    # Both ends of a read come from one pass over the reads.
+    ends = cached.select("key", F.inline(F.array(
+        F.struct(F.col("written").alias("at"), F.lit(1).alias("open"), F.col("read").alias("last")),
+        F.struct(F.col("read").alias("at"), F.lit(-1).alias("open"), F.lit(None).cast("bigint").alias("last")))))
+    ends = ends.groupBy("key", "at").agg(F.sum("open").alias("open"), F.max("last").alias("last"))
     asked = changes.withColumn("at", F.unix_micros("changed_at"))
-    rows = with_earlier(asked.unionByName(begun.unionByName(ended, allowMissingColumns=True), allowMissingColumns=True),
-                        ["key"], "at", 24 * 3600 * 1_000_000, sums=("open",), latest=("last",)).filter("changed_at is not null")
+    rows = with_earlier(asked.unionByName(ends, allowMissingColumns=True), ["key"], "at", 24 * 3600 * 1_000_000,
+                        sums=("open",), latest=("last",)).filter("changed_at is not null")
     count = F.coalesce("before_open", F.lit(0))
     return rows.select(*changes.columns, count.alias("outdated_reads"), F.when(count > 0, F.timestamp_micros("before_last")).alias("last_read"))
 

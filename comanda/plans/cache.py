@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from comanda.functions.keys import user_cache_key
 from comanda.operators import cache, mutations
-from comanda.plans.changes import DELETE_USERS_SQL, UPDATE_USERS_SQL, apply_operator
+from comanda.plans.changes import DELETE_USERS_SQL, ROUTES, UPDATE_USERS_SQL, apply_operator
 from comanda.session import run_dir, table_path
 from comanda.sources.schemas import ENTITY_TABLES
 from comanda.sources.store import commit_parts, stored_part, write_and_read, write_part
@@ -14,6 +14,7 @@ from comanda.sources.tables import read_requests, read_table
 from comanda.streaming import jobs as streams
 
 PROFILE_ROUTE = "GET /auth/me"
+ACCOUNT_CHANGES = ("update_users", "delete_users")
 
 
 def _scalar(df: DataFrame) -> Column:
@@ -110,7 +111,7 @@ def invalidate_cache_entries(spark: SparkSession, root: str) -> DataFrame:
 def _account_changes(spark: SparkSession, root: str, requests: DataFrame) -> list[mutations.Mutation]:
     """Changes and deletions of stored accounts by ``requests``."""
     tables = {t: read_table(spark, root, t) for t in ENTITY_TABLES}
-    return [apply_operator(name, tables, requests) for name in ("update_users", "delete_users")]
+    return [apply_operator(name, tables, requests) for name in ACCOUNT_CHANGES]
 
 
 def outdated_profile_reads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -123,11 +124,15 @@ def outdated_profile_reads(spark: SparkSession, root: str, out: str | None = Non
     streams.start_ingest(spark, streams.log_glob(root), out)
     streams.start_cache_log(spark, table_path(root, "cache_entries") + "*", out)
     requests, entries = streams.ingested_requests(spark, out), streams.stored_cache_log(spark, out)
+    # Both are used several times below, so the log is read once and the changes are decided once.
+    folder = streams.attempt_dir(out, "outdated-reads")
+    routes = [PROFILE_ROUTE, *(ROUTES[name][0] for name in ACCOUNT_CHANGES)]
+    requests = write_and_read(spark, requests.filter(F.col("route").isin(routes)), f"{folder}/requests")
     made = [m.outcomes.filter("status_code = 200").select("request_id", F.col("entity_id").alias("user_id"))
             for m in _account_changes(spark, root, requests)]
     changes = made[0].unionByName(made[1]).join(requests.select("request_id", F.col("request_ts").alias("changed_at")), "request_id")
-    return cache.outdated_reads(changes.withColumn("key", user_cache_key("user_id")), requests.filter(F.col("route") == PROFILE_ROUTE),
-                                entries).drop("key")
+    changes = write_and_read(spark, changes.withColumn("key", user_cache_key("user_id")), f"{folder}/changes")
+    return cache.outdated_reads(changes, requests.filter(F.col("route") == PROFILE_ROUTE), entries).drop("key")
 
 
 INVALIDATE_CACHE_ENTRIES_SQL = f"""

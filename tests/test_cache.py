@@ -6,6 +6,7 @@ import pytest
 
 from comanda.operators import cache as ops
 from comanda.plans import cache
+from comanda.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, sf_dir
 
@@ -49,3 +50,23 @@ def test_expiry_boundary_and_deletion(spark):
     users = spark.createDataFrame([("u1",), ("u2",)], "id string")
     got = {r.request_id: (r.source, r.found) for r in ops.lookup_unexpired(reqs, entries, users).collect()}
     assert got == {"a": ("cache", True), "b": ("table", True), "c": ("table", True), "d": ("table", True)}
+
+
+def test_outdated_reads_at_equal_times(spark):
+    """Made-up reads and changes of one account, some at the very time of an entry or of each other."""
+    at = lambda seconds: dt.datetime(2025, 3, 1, 12) + dt.timedelta(seconds=seconds)
+    key = spark.range(1).selectExpr("sha2('usuario:u1', 256)").first()[0]
+    entries = spark.createDataFrame([(key, "{}", at(0), 3600, 1), (key, "{}", at(100), 3600, 2)],
+                                    "key string, value string, written_at timestamp, ttl_seconds bigint, seq bigint")
+    reads = spark.createDataFrame([("a", "u1", at(50)), ("b", "u1", at(100)), ("c", "u1", at(200)), ("d", None, at(200))],
+                                  "request_id string, actor_id string, request_ts timestamp")
+    changes = spark.createDataFrame([(key, at(s)) for s in (40, 50, 60, 100, 150, 150, 300)], "key string, changed_at timestamp")
+    got = sorted((r.changed_at, r.outdated_reads, r.last_read) for r in ops.outdated_reads(changes, reads, entries).collect())
+    assert got == [(at(40), 1, at(50)), (at(50), 1, at(50)), (at(60), 0, None), (at(100), 0, None),
+                   (at(150), 1, at(200)), (at(150), 1, at(200)), (at(300), 0, None)]
+
+
+def test_outdated_profile_reads_does_not_read_the_kept_log_again(spark, tmp_path):
+    found = cache.outdated_profile_reads(spark, sf_dir("sf0.001"), str(tmp_path))
+    kept = set(streams.ingested_requests(spark, str(tmp_path)).inputFiles())
+    assert kept and not kept & set(found.inputFiles())
