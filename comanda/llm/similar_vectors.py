op9_embedding_near_dedup: keep single-precision vectors in four bytes a component

Symptom: Comparing embeddings spent much of its JVM time on moving vectors.
Evidence: Embeddings are stored as floats, but each vector was kept, grouped, joined and sent to the comparing tasks as doubles: 982 MB were read from shuffles for 51,282 vectors.
Fix: Keep vectors of floats as floats, and widen them only to compute. Vectors of doubles stay doubles, and the links stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 266 -> 211 s, shuffle 0.24 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6743 -> 2940 s, shuffle 2.43 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 1.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 0.6 GB of input CPU 227 -> 191 s, shuffle 0.20 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -45,7 +45,7 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Tile(NamedTuple):
-    """Different vectors of one length: their rows, how many copies each has, unit vectors and rounded ones."""
+    """Different vectors of one length: their rows, how many copies each has, the vectors and rounded ones."""
 
     node: np.ndarray
     copies: np.ndarray
@@ -55,20 +55,19 @@ class Tile(NamedTuple):
     error: np.ndarray
 
 
-def _packed(table: pa.Table) -> pa.Table:
-    """The vectors of one tile as a single row."""
-    vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(table.num_rows, -1)
-    units = unit(vectors)
-    whole, scale, error = quantised(vectors)
-    columns = (table["node"].to_numpy(), table["copies"].to_numpy(), units, whole, scale, error)
+def _packed(table: pa.Table, kind: type) -> pa.Table:
+    """The vectors of one tile, with components of type ``kind``, as a single row."""
+    vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), kind).reshape(table.num_rows, -1)
+    columns = (table["node"].to_numpy(), table["copies"].to_numpy(), vectors, *quantised(vectors))
     return pa.table({"size": table["size"][:1], "tile": table["tile"][:1]} | {
         name: pa.array([x.tobytes()], pa.binary()) for name, x in zip(Tile._fields, columns, strict=True)})
 
 
-def _unpacked(row: dict, side: str) -> Tile:
-    kinds = (np.int64, np.int64, np.float64, np.int8, np.float64, np.float64)
+def _unpacked(row: dict, side: str, kind: type) -> Tile:
+    """A tile with its vectors scaled to length 1."""
+    kinds = (np.int64, np.int64, kind, np.int8, np.float64, np.float64)
     tile = Tile(*(np.frombuffer(row[f"{name}_{side}"], kind) for name, kind in zip(Tile._fields, kinds, strict=True)))
-    return tile._replace(vector=tile.vector.reshape(len(tile.node), -1), whole=tile.whole.reshape(len(tile.node), -1))
+    return tile._replace(vector=unit(tile.vector.reshape(len(tile.node), -1)), whole=tile.whole.reshape(len(tile.node), -1))
 
 
 def linked(a: Tile, b: Tile, cosine: float) -> np.ndarray:
@@ -138,8 +137,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = TILE)
     hold about ``tile`` different vectors, dealt by hash, and are compared two at a
     time. Each tile is stored once, and the tasks that compare it read it from there,
     so what is kept on disk grows with the vectors and not with the pairs of tiles.
+    Single-precision vectors are kept and moved as such, and only computed with in double.
     """
     spark = vectors.sparkSession
+    kind = np.float32 if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else np.float64
     folder = run_dir(spark, "similar-vectors")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +149,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = TILE)
             raw: list[bytes | None] = []
             for v in batch.column("embedding"):
                 x = None if v.values is None or v.values.null_count or not len(v.values) else np.asarray(v.values)
-                raw.append(x.tobytes() if x is not None and np.isfinite(x).all() and x.any() else None)
+                raw.append(x.astype(kind).tobytes() if x is not None and np.isfinite(x).all() and x.any() else None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(raw))), batch.column("vec_id"), pa.array(raw, pa.binary())],
                 ["row", "vec_id", "vector"])
@@ -158,7 +159,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = TILE)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                yield _tile_links(_unpacked(row, "a"), None if row["tile_a"] == row["tile_b"] else _unpacked(row, "b"), cosine)
+                yield _tile_links(_unpacked(row, "a", kind), None if row["tile_a"] == row["tile_b"] else _unpacked(row, "b", kind), cosine)
 
     rows = write_and_read(spark, vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
@@ -170,7 +171,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = TILE)
     kept = ", ".join(f"{name} binary" for name in Tile._fields)
     packed = write_and_read(spark, nodes.select(
         "*", F.octet_length("vector").alias("size"), F.pmod(F.xxhash64("node"), F.lit(tiles)).cast("int").alias("tile")
-    ).groupBy("size", "tile").applyInArrow(_packed, f"size int, tile int, {kept}"), f"{folder}/tiles")
+    ).groupBy("size", "tile").applyInArrow(lambda table: _packed(table, kind), f"size int, tile int, {kept}"), f"{folder}/tiles")
     many = max(1, packed.count())
     one, other = (packed.repartition(parts).toDF(*(f"{c}_{x}" for c in packed.columns))
                   for x, parts in (("a", many), ("b", -(-many // TILES_AT_ONCE))))

@@ -173,3 +173,19 @@ def test_similar_vectors_store_each_vector_once(spark, tmp_path, monkeypatch):
     assert similar_vectors(frame(spark, rows, "vec_id long, embedding array<double>"), 0.95, 10).count() == 120
     tiles = spark.read.parquet(f"{tmp_path}/tiles").collect()
     assert len(tiles) > 6 and sum(len(t.vector) for t in tiles) == 120 * 8 * 8
+
+
+def test_similar_vectors_keep_single_precision(spark, tmp_path, monkeypatch):
+    """Vectors of floats take four bytes a component, and are linked as their exact values are."""
+    folders = iter([f"{tmp_path}/single", f"{tmp_path}/double"])
+    monkeypatch.setattr(vectors_module, "run_dir", lambda *_: next(folders))
+    pick = np.random.default_rng(11)
+    centres = pick.normal(size=(5, 16))
+    rows = [(i % 70, (centres[i % 5] + pick.normal(size=16) * 0.2).tolist()) for i in range(80)]
+    rows += [(None, rows[0][1]), (90, None), (91, []), (92, [0.0] * 16), (93, [None] * 16), (94, [-0.0, *[1.0] * 15]), (95, [0.0, *[1.0] * 15])]
+    single = frame(spark, rows, "vec_id long, embedding array<float>")
+    got, want = (Counter(map(tuple, similar_vectors(v, 0.95, 20).collect())) for v in (
+        single, single.selectExpr("vec_id", "cast(embedding as array<double>) as embedding")))
+    assert got == want and any(n for _, n, _ in got)
+    sizes = [spark.read.parquet(f"{tmp_path}/{name}/tiles").selectExpr("sum(octet_length(vector))").first()[0] for name in ("single", "double")]
+    assert sizes == [82 * 16 * 4, 82 * 16 * 8]
